@@ -33,13 +33,13 @@ def clip(c: Column, lo: float, hi: float) -> Column:
 
 def parse_decimal(c: Column, precision: int = 38, scale: int = 4) -> Column:
     """Trimmed text as a decimal; NULL, empty or unparseable text is 0."""
-    return F.coalesce(F.try_cast(F.trim(c), f"decimal({precision},{scale})"),
+    return F.coalesce(F.trim(c).try_cast(f"decimal({precision},{scale})"),
                       F.lit(0).cast(f"decimal({precision},{scale})"))
 
 
 def parse_number(c: Column) -> Column:
     """Trimmed text as a double; NULL when it does not parse."""
-    return F.try_cast(F.trim(c.cast("string")), "double")
+    return F.trim(c.cast("string")).try_cast("double")
 
 
 def years_back(d: Column, years: int) -> Column:
