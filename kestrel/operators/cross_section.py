@@ -156,7 +156,8 @@ def portfolio_nav(holdings: DataFrame, prices_panel: DataFrame) -> DataFrame:
     daily = daily.withColumn("nav", nav)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     dead = F.coalesce(F.max((F.col("nav") <= 0).cast("int")).over(before), F.lit(0))
-    return daily.where(dead == 0).select("portfolio_id", "trade_date", "ret", "nav")
+    daily = daily.withColumn("_dead", dead)
+    return daily.where(F.col("_dead") == 0).select("portfolio_id", "trade_date", "ret", "nav")
 
 
 def tiered_top_k(ratings: DataFrame, tiers=((1000, 300), (500, 200), (100, 100))) -> DataFrame:

@@ -40,10 +40,11 @@ def listed_universe(calendar: DataFrame, listings: DataFrame, start=None, end=No
         days = days.where(F.col("trade_date") >= F.lit(start).cast("date"))
     if end is not None:
         days = days.where(F.col("trade_date") <= F.lit(end).cast("date"))
-    bounds = days.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    span = listings.select("symbol", "list_date", "delist_date").crossJoin(F.broadcast(bounds))
-    first = F.greatest(F.col("list_date"), F.col("lo"))
-    last = F.least(F.coalesce(F.date_sub("delist_date", 1), F.col("hi")), F.col("hi"))
+    lo = days.select(F.min("trade_date")).scalar()
+    hi = days.select(F.max("trade_date")).scalar()
+    span = listings.select("symbol", "list_date", "delist_date")
+    first = F.greatest(F.col("list_date"), lo)
+    last = F.least(F.coalesce(F.date_sub("delist_date", 1), hi), hi)
     expanded = span.where(first <= last).select(
         "symbol", F.explode(F.sequence(first, last)).alias("trade_date"))
     return expanded.join(days.select("trade_date"), "trade_date").select("trade_date", "symbol")
@@ -208,10 +209,9 @@ def market_model(prices_panel: DataFrame, index_prices: DataFrame, calendar: Dat
     ``y*y`` and ``x*y`` are aggregated; the index's sums are one row.
     """
     sess = sessions(calendar)
-    last_no = sess.where(F.col("trade_date") <= F.lit(as_of).cast("date")).agg(F.max("session_no").alias("last_no"))
-    window = (sess.crossJoin(F.broadcast(last_no))
-              .where((F.col("session_no") > F.col("last_no") - days) & (F.col("session_no") <= F.col("last_no")))
-              .select("trade_date", (F.col("session_no") == F.col("last_no")).alias("is_last")))
+    last_no = sess.where(F.col("trade_date") <= F.lit(as_of).cast("date")).select(F.max("session_no")).scalar()
+    window = (sess.where((F.col("session_no") > last_no - days) & (F.col("session_no") <= last_no))
+              .select("trade_date", (F.col("session_no") == last_no).alias("is_last")))
     idx = latest_by(index_prices.where(F.col("index_code") == index_code)
                     .select("index_code", "trade_date", "close", "pre_close"), ["index_code", "trade_date"], ["close"])
     x = (window.join(idx, "trade_date", "left")
@@ -225,13 +225,13 @@ def market_model(prices_panel: DataFrame, index_prices: DataFrame, calendar: Dat
     per = (y.groupBy("symbol")
            .agg(F.max(F.col("is_last").cast("int")).alias("on_last"), F.sum("y").alias("sy"),
                 F.sum(F.col("y") * F.col("y")).alias("syy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-           .where(F.col("on_last") == 1)
-           .crossJoin(F.broadcast(xs)))
-    n = F.col("n").cast("double")
-    var_x = F.col("var_x")
-    cov = F.col("sxy") / n - (F.col("sx") / n) * (F.col("sy") / n)
+           .where(F.col("on_last") == 1))
+    n = xs.select(F.col("n").cast("double")).scalar()
+    var_x = xs.select("var_x").scalar()
+    sx = xs.select("sx").scalar()
+    cov = F.col("sxy") / n - (sx / n) * (F.col("sy") / n)
     b = F.when(var_x > 0, cov / var_x)
-    a = (F.col("sy") - b * F.col("sx")) / n
+    a = (F.col("sy") - b * sx) / n
     var_y = F.col("syy") / n - F.pow(F.col("sy") / n, 2)
     resid = F.greatest(var_y - b * b * var_x, F.lit(0.0))
     return per.select("symbol", a.alias("h_alpha"), (b * F.sqrt(resid)).alias("beta_consistence"))
@@ -241,10 +241,8 @@ def benchmark_series(index_prices: DataFrame, calendar: DataFrame, as_of, index_
                      days: int = 250) -> DataFrame:
     """One index's distinct rows over the last ``days`` sessions ending at ``as_of``."""
     sess = sessions(calendar)
-    last_no = sess.where(F.col("trade_date") <= F.lit(as_of).cast("date")).agg(F.max("session_no").alias("last_no"))
-    window = (sess.crossJoin(F.broadcast(last_no))
-              .where((F.col("session_no") > F.col("last_no") - days) & (F.col("session_no") <= F.col("last_no")))
-              .select("trade_date"))
+    last_no = sess.where(F.col("trade_date") <= F.lit(as_of).cast("date")).select(F.max("session_no")).scalar()
+    window = sess.where((F.col("session_no") > last_no - days) & (F.col("session_no") <= last_no)).select("trade_date")
     rows = index_prices.where(F.col("index_code") == index_code).select(
         "index_code", "trade_date", "close", "pre_close").distinct()
     return rows.join(window, "trade_date", "left_semi")
