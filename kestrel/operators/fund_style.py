@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from kestrel.functions.columns import safe_div
+from kestrel.session import ship_package
 
 # Error codes for funds whose aligned series is too short.
 TOO_FEW_ROWS = 100001
@@ -121,6 +122,7 @@ def rolling_style_weights(aligned: DataFrame, codes: Sequence[str], num: int = 4
         return F.col(f"xx_{min(i, j)}_{max(i, j)}")
     vec = F.array(*[xx(i, j) for i in range(k) for j in range(k)], *[F.col(f"xy_{i}") for i in range(k)],
                   F.col("yy"))
+    ship_package(aligned.sparkSession)
     solved = full.withColumn("_s", _weights_udf(k)(vec))
     sst = F.col("yy") - F.col("sy") * F.col("sy") / num
     r2 = F.when(sst > 0, 1 - F.col("_s.sse") / sst)

@@ -76,16 +76,30 @@ def multiscale_score(a: Column, b: Column, n: int = WINDOW) -> Column:
 def _scored(windows: DataFrame, templates: DataFrame, n: int) -> DataFrame:
     lib = template_literal(templates)
     m = len(scales(n))
-    normed = windows.withColumn("_norm", normalize(F.col("closes")))
     sims = F.transform(lib, lambda t: F.struct(
-        t["shape_no"].alias("shape_no"), F.array(*scale_similarities(F.col("_norm"), t["points"], n)).alias("d")))
-    staged = normed.withColumn("_sims", sims)
+        t["shape_no"].alias("shape_no"), F.array(*scale_similarities(F.col("norm"), t["points"], n)).alias("d")))
+    staged = windows.withColumn("_sims", sims)
 
     def finish(s):
         score, flag = scores_from_similarities(s["d"], m)
         return F.struct(score.alias("score"), s["shape_no"].alias("shape_no"), flag.alias("matched"))
 
-    return staged.withColumn("_scores", F.transform("_sims", finish)).drop("_sims", "_norm")
+    return staged.withColumn("_scores", F.transform("_sims", finish)).drop("_sims")
+
+
+def _window_agg(n: int, order: str, value: str) -> list[Column]:
+    """Aggregates building a window: closes oldest first and their normalised form.
+
+    Normalising inside the aggregate keeps the array work out of the scoring
+    expressions, which reference the result many times.
+    """
+    pts = F.sort_array(F.collect_list(F.struct(order, value)))
+    mean, rng = F.avg(value), F.max(value) - F.min(value)
+    closes = F.transform(pts, lambda s: s[value])
+    centred = F.transform(pts, lambda s: F.when(mean == 0, s[value] - mean).otherwise((s[value] - mean) / mean))
+    norm = F.when(rng == 0, F.transform(pts, lambda s: F.lit(0.0))).otherwise(
+        F.transform(centred, lambda v: v / rng))
+    return [closes.alias("closes"), norm.alias("norm"), F.count("*").alias("_n")]
 
 
 def price_windows(panel: DataFrame, n: int = WINDOW) -> DataFrame:
@@ -101,10 +115,8 @@ def price_windows(panel: DataFrame, n: int = WINDOW) -> DataFrame:
     bad = rows.where(F.col("_first") & (F.col("close") == 0)).select("symbol")
     nz = rows.where(F.col("close") != 0).join(bad, "symbol", "left_anti")
     top = nz.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n)
-    win = top.groupBy("symbol").agg(
-        F.sort_array(F.collect_list(F.struct("trade_date", "close"))).alias("_w"),
-        F.max("trade_date").alias("as_of"))
-    return win.where(F.size("_w") == n).select("symbol", "as_of", F.col("_w.close").alias("closes"))
+    win = top.groupBy("symbol").agg(F.max("trade_date").alias("as_of"), *_window_agg(n, "trade_date", "close"))
+    return win.where(F.col("_n") == n).drop("_n")
 
 
 def template_literal(templates: DataFrame, limit: int = MAX_TEMPLATES) -> Column:
@@ -183,7 +195,9 @@ def parse_price_lines(lines: DataFrame, column: str = "value") -> tuple[DataFram
 def windows_from_lines(parsed: DataFrame, n: int = WINDOW) -> DataFrame:
     """Windows from parsed price lines (newest first): drop a line whose newest price is 0,
     remove other zeros, require ``n`` prices, keep the newest ``n`` oldest first."""
-    nz = F.filter(F.col("prices"), lambda v: v.isNotNull() & (v != 0))
-    keep = (F.element_at(F.col("prices"), 1) != 0) & (F.size(nz) >= n)
-    return parsed.where(keep).select("symbol", F.lit(None).cast("date").alias("as_of"),
-                                     F.reverse(F.slice(nz, 1, n)).alias("closes"))
+    keep = parsed.where(F.element_at(F.col("prices"), 1) != 0).withColumn("_line", F.monotonically_increasing_id())
+    nz = keep.select("_line", "symbol", F.posexplode(F.filter("prices", lambda v: v.isNotNull() & (v != 0)))
+                     .alias("_k", "close"))
+    recent = nz.where(F.col("_k") < n).withColumn("_age", -F.col("_k"))
+    win = recent.groupBy("_line", "symbol").agg(*_window_agg(n, "_age", "close"))
+    return win.where(F.col("_n") == n).select("symbol", F.lit(None).cast("date").alias("as_of"), "closes", "norm")

@@ -60,3 +60,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder name under the shared checkpoint folder for one job's outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for pandas UDFs and stateful streams).
+
+    When the package is not already on the workers' path (an installed wheel or
+    ``--py-files``), it is zipped once per session and added with ``addPyFile``;
+    Spark then distributes it to every executor.
+    """
+    if spark.conf.get("kestrel.shipped", "false") == "true":
+        return
+    import importlib.util
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    if importlib.util.find_spec("kestrel") is not None and not os.path.isdir(os.path.join(root, "kestrel")):
+        spark.conf.set("kestrel.shipped", "true")
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="kestrel-pkg-"), "kestrel.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(os.path.join(root, "kestrel")):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set("kestrel.shipped", "true")
