@@ -268,10 +268,11 @@ def factor_table(t: Tables, start, end, lookback: int = 250) -> DataFrame:
     windows and the 249-session regression); report history is read whole.
     """
     first = session_dates(t, start, back=lookback)[0] or start
-    prices = _prices(t, first)
-    vals = _valuations(t, first)
-    universe = fa.listed_universe(t.calendar, t.listings, start, end)
-    asof = fa.asof_reports(universe, t.reports)
+    # Each panel feeds several factor families: keep them (memory, spilling to disk) for this plan.
+    prices = _prices(t, first).persist()
+    vals = _valuations(t, first).persist()
+    universe = fa.listed_universe(t.calendar, t.listings, start, end).persist()
+    asof = fa.asof_reports(universe, t.reports).persist()
     in_range = F.col("trade_date").between(F.lit(start), F.lit(end))
 
     parts = [
