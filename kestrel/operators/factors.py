@@ -19,6 +19,8 @@ from kestrel.operators.panel import at_offset, symbol_sessions, sessions, to_lon
 
 # Look-back lengths in sessions and the suffix each factor id carries.
 HORIZONS = {20: "1m", 40: "2m", 60: "3m", 120: "6m", 240: "12m"}
+# Decimal type for order-independent sums of doubles that are rounded afterwards.
+EXACT = "decimal(38,18)"
 
 
 def _frame(n: int) -> Window:
@@ -84,7 +86,9 @@ def turnover_sum(prices_panel: DataFrame, valuations_panel: DataFrame,
                  horizons: dict[int, str] = HORIZONS) -> DataFrame:
     """Summed daily turnover over the ``n`` sessions ending at ``t``, to 4 decimals.
 
-    NULL when the frame holds an infinite day or no value.
+    NULL when the frame holds an infinite day or no value. The sum is taken in
+    exact decimal arithmetic, so the rounded value does not depend on the order
+    in which a frame's days are added.
     """
     daily = daily_turnover(prices_panel, valuations_panel)
     cols = []
@@ -92,7 +96,8 @@ def turnover_sum(prices_panel: DataFrame, valuations_panel: DataFrame,
         w = _frame(n)
         bad = F.count_if(F.col("infinite")).over(w) > 0
         cols.append(_on_session(
-            F.when(~bad & (F.count("turnover").over(w) > 0), F.round(F.sum("turnover").over(w), 4))
+            F.when(~bad & (F.count("turnover").over(w) > 0),
+                   F.round(F.sum(F.col("turnover").cast(EXACT)).over(w), 4).cast("double"))
         ).alias(f"turnover_{s}"))
     return daily.select("trade_date", "symbol", *cols)
 

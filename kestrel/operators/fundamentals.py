@@ -245,7 +245,7 @@ def benchmark_series(index_prices: DataFrame, calendar: DataFrame, as_of, index_
     window = sess.where((F.col("session_no") > last_no - days) & (F.col("session_no") <= last_no)).select("trade_date")
     rows = index_prices.where(F.col("index_code") == index_code).select(
         "index_code", "trade_date", "close", "pre_close").distinct()
-    return rows.join(window, "trade_date", "left_semi")
+    return rows.join(window, "trade_date", "left_semi").select("index_code", "trade_date", "close", "pre_close")
 
 
 def rolling_market_model(prices_panel: DataFrame, index_prices: DataFrame, calendar: DataFrame,

@@ -314,3 +314,270 @@ def daily_factor_table(spark: SparkSession, root: str, start=None, end=None, out
         table.write.mode("overwrite").partitionBy("trade_date").parquet(output)
         table = spark.read.parquet(output).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
     return table
+
+
+# ---- DuckDB statements of the same results ---------------------------------------------------------------
+# Each statement reads the folder's tables as views named after them and states what the job above returns,
+# with the same default parameters (the latest session, the whole calendar). Tests compare the two.
+
+_SESSIONS = """s AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS n
+                  FROM (SELECT DISTINCT trade_date FROM calendar WHERE trade_date IS NOT NULL))"""
+_PANEL = """p AS (SELECT symbol, trade_date, max(close) AS close, max_by(pre_close, close) AS pre_close,
+                  max_by(adj_close, close) AS adj_close, max_by(high, close) AS high,
+                  max_by(low, close) AS low, max_by(volume, close) AS volume
+             FROM prices GROUP BY symbol, trade_date),
+  ps AS (SELECT p.*, s.n FROM p LEFT JOIN s USING (trade_date))"""
+_VALUATIONS = """v AS (SELECT symbol, trade_date, max(market_value) AS market_value,
+                  max_by(pe_ttm, market_value) AS pe_ttm, max_by(pb, market_value) AS pb,
+                  max_by(ps_ttm, market_value) AS ps_ttm, max_by(pcf_net_ttm, market_value) AS pcf_net_ttm,
+                  max_by(pcf_op_ttm, market_value) AS pcf_op_ttm, max_by(pcf_op_lyr, market_value) AS pcf_op_lyr,
+                  max_by(turn, market_value) AS turn, max_by(float_shares, market_value) AS float_shares
+             FROM valuations GROUP BY symbol, trade_date)"""
+# Look-back lengths in sessions and their factor-id suffixes.
+_HORIZONS = "h(k, sfx) AS (VALUES (20, '1m'), (40, '2m'), (60, '3m'), (120, '6m'), (240, '12m'))"
+_RETURNS = """r AS (SELECT a.symbol, a.trade_date, a.n,
+                  CASE WHEN q.adj_close <> 0 THEN a.adj_close / q.adj_close - 1 END AS r
+             FROM ps a LEFT JOIN ps q ON q.symbol = a.symbol AND q.n = a.n - 1)"""
+_LAST = "last AS (SELECT max(trade_date) AS d FROM calendar)"
+_UNIVERSE = """u AS (SELECT c.trade_date, l.symbol
+             FROM (SELECT DISTINCT trade_date FROM calendar WHERE trade_date IS NOT NULL) c
+             JOIN listings l ON l.list_date <= c.trade_date
+                            AND (l.delist_date IS NULL OR l.delist_date > c.trade_date))"""
+_MEASURES = ("sales_growth_qoq, revenue_growth_yoy, profit_growth_q_yoy, recurring_profit_growth_yoy, ocf_growth_yoy, "
+             "roe_q, roe, roa_q, roa, gross_margin_q, gross_margin, recurring_profit_share, asset_turnover, "
+             "assets_to_equity, cash_ratio, current_ratio, recurring_profit, free_cash_flow")
+_ASOF = f"""rep AS (SELECT DISTINCT * FROM reports),
+  cand AS (SELECT u.trade_date, u.symbol, rep.report_period, {', '.join('rep.' + m.strip() for m in _MEASURES.split(','))},
+                  row_number() OVER (PARTITION BY u.trade_date, u.symbol
+                                     ORDER BY rep.ann_date DESC NULLS LAST, rep.report_period DESC NULLS LAST,
+                                              rep.roe DESC NULLS LAST, rep.roa DESC NULLS LAST) AS rn
+             FROM u LEFT JOIN rep ON rep.symbol = u.symbol AND rep.ann_date <= u.trade_date),
+  a AS (SELECT * EXCLUDE (rn) FROM cand WHERE rn = 1)"""
+
+
+def _div(a: str, b: str) -> str:
+    return f"CASE WHEN {b} <> 0 THEN {a} / {b} END"
+
+
+SNAPSHOT_SCAN_SQL = f"""
+WITH {_LAST}
+SELECT symbol, max_by(pe_ttm, market_value) AS value
+FROM (SELECT DISTINCT symbol, trade_date, market_value, pe_ttm FROM valuations)
+WHERE trade_date = (SELECT d FROM last)
+GROUP BY symbol"""
+
+RANGE_SCAN_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}
+SELECT symbol, trade_date, adj_close AS value FROM ps
+WHERE n BETWEEN (SELECT max(n) FROM s) - 249 AND (SELECT max(n) FROM s)"""
+
+LISTED_UNIVERSE_SQL = f"WITH {_UNIVERSE} SELECT trade_date, symbol FROM u"
+
+TRADING_DAYS_SQL = f"""
+WITH {_SESSIONS}
+SELECT CAST((SELECT max(n) FROM s) - n AS INTEGER) AS pos, trade_date FROM s
+WHERE n > (SELECT max(n) FROM s) - 20"""
+
+RELATIVE_STRENGTH_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}, {_HORIZONS}
+SELECT a.trade_date, a.symbol, 'relative_strength_' || h.sfx AS factor_id,
+       {_div('a.adj_close', 'b.adj_close')} - 1 AS value
+FROM ps a CROSS JOIN h LEFT JOIN ps b ON b.symbol = a.symbol AND b.n = a.n - h.k"""
+
+HIGH_LOW_RATIO_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}, {_HORIZONS}
+SELECT a.trade_date, a.symbol, 'high_low_' || h.sfx AS factor_id, {_div('max(b.high)', 'min(b.low)')} AS value
+FROM ps a CROSS JOIN h LEFT JOIN ps b ON b.symbol = a.symbol AND b.n BETWEEN a.n - h.k + 1 AND a.n
+GROUP BY a.trade_date, a.symbol, h.sfx"""
+
+RETURN_STD_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}, {_HORIZONS}, {_RETURNS}
+SELECT a.trade_date, a.symbol, 'std_' || h.sfx AS factor_id,
+       CASE WHEN count(b.r) >= 2 THEN stddev_samp(b.r) END AS value
+FROM ps a CROSS JOIN h LEFT JOIN r b ON b.symbol = a.symbol AND b.n BETWEEN a.n - h.k + 1 AND a.n
+GROUP BY a.trade_date, a.symbol, h.sfx"""
+
+TURNOVER_SUM_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}, {_VALUATIONS}, {_HORIZONS},
+  d AS (SELECT a.symbol, a.trade_date, a.n, {_div('a.volume', 'v.float_shares')} AS tv,
+               coalesce(v.float_shares = 0 AND a.volume <> 0, false) AS inf
+        FROM ps a LEFT JOIN v USING (symbol, trade_date))
+SELECT a.trade_date, a.symbol, 'turnover_' || h.sfx AS factor_id,
+       CASE WHEN NOT coalesce(bool_or(b.inf), false) AND count(b.tv) > 0 THEN CAST(round(sum(CAST(CAST(b.tv AS VARCHAR) AS DECIMAL(38, 18))), 4) AS DOUBLE) END AS value
+FROM d a CROSS JOIN h LEFT JOIN d b ON b.symbol = a.symbol AND b.n BETWEEN a.n - h.k + 1 AND a.n
+GROUP BY a.trade_date, a.symbol, h.sfx"""
+
+WEIGHTED_STRENGTH_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}, {_VALUATIONS}, {_HORIZONS}, {_RETURNS},
+  act AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS an FROM s
+          WHERE trade_date IN (SELECT trade_date FROM v WHERE turn IS NOT NULL AND turn <> 0)),
+  d AS (SELECT r.symbol, r.trade_date, act.an,
+               CASE WHEN r.r IS NOT NULL AND v.turn IS NOT NULL THEN r.r * v.turn END AS rt,
+               CASE WHEN r.r IS NOT NULL AND v.turn IS NOT NULL THEN v.turn END AS tw
+        FROM r JOIN act USING (trade_date) LEFT JOIN v USING (symbol, trade_date))
+SELECT a.trade_date, a.symbol, 'weighted_strength_' || h.sfx AS factor_id,
+       100 * {_div('sum(b.rt)', 'sum(b.tw)')} / h.k AS value
+FROM d a CROSS JOIN h JOIN d b ON b.symbol = a.symbol AND b.an BETWEEN a.an - h.k + 1 AND a.an
+GROUP BY a.trade_date, a.symbol, h.sfx, h.k"""
+
+FORWARD_RETURN_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}
+SELECT a.trade_date, a.symbol, c.adj_close / b.adj_close - 1 AS ret
+FROM ps a JOIN ps b ON b.symbol = a.symbol AND b.n = a.n + 1
+          JOIN ps c ON c.symbol = a.symbol AND c.n = a.n + 3
+WHERE b.adj_close <> 0 AND c.adj_close IS NOT NULL"""
+
+ASOF_FUNDAMENTALS_SQL = f"WITH {_UNIVERSE}, {_ASOF} SELECT * FROM a"
+
+DIVIDEND_YIELD_SQL = f"""
+WITH {_VALUATIONS}, dv AS (SELECT DISTINCT * FROM dividends)
+SELECT v.trade_date, v.symbol, {_div('sum(dv.cash_per_share * dv.base_shares)', 'v.market_value')} AS dp
+FROM v LEFT JOIN dv ON dv.symbol = v.symbol AND dv.progress = 3
+                   AND dv.ex_date BETWEEN CAST(v.trade_date - INTERVAL 1 YEAR AS DATE) AND v.trade_date
+GROUP BY v.trade_date, v.symbol, v.market_value"""
+
+VALUE_FACTORS_SQL = f"""
+WITH {_VALUATIONS}
+SELECT trade_date, symbol, {_div('1', 'pe_ttm')} AS ep, {_div('1', 'pb')} AS bp, {_div('1', 'ps_ttm')} AS sp,
+       {_div('pcf_net_ttm', 'market_value')} AS ncfp, {_div('pcf_op_ttm', 'market_value')} AS ocfp
+FROM v"""
+
+GROWTH_FACTORS_SQL = f"""
+WITH {_UNIVERSE}, {_ASOF}
+SELECT trade_date, symbol, sales_growth_qoq, revenue_growth_yoy, profit_growth_q_yoy, recurring_profit_growth_yoy,
+       ocf_growth_yoy
+FROM a"""
+
+GROWTH_3Y_SQL = f"""
+WITH {_UNIVERSE}, rep AS (SELECT DISTINCT * FROM reports),
+  probe AS (SELECT u.trade_date, u.symbol, y.k, CAST(u.trade_date - y.k * INTERVAL 1 YEAR AS DATE) AS pd
+            FROM u CROSS JOIN (VALUES (0), (1), (2)) y(k)),
+  cand AS (SELECT probe.*, rep.revenue_growth_yoy AS g1, rep.recurring_profit_growth_yoy AS g2,
+                  rep.ocf_growth_yoy AS g3,
+                  row_number() OVER (PARTITION BY probe.trade_date, probe.symbol, probe.k
+                                     ORDER BY rep.ann_date DESC NULLS LAST, rep.report_period DESC NULLS LAST,
+                                              rep.roe DESC NULLS LAST, rep.roa DESC NULLS LAST) AS rn
+           FROM probe LEFT JOIN rep ON rep.symbol = probe.symbol AND rep.ann_date <= probe.pd),
+  g AS (SELECT trade_date, symbol, k, g1, g2, g3 FROM cand WHERE rn = 1),
+  f(fid, pos) AS (VALUES ('sales_growth_3y', 1), ('profit_growth_3y', 2), ('operationcashflow_growth_3y', 3)),
+  x AS (SELECT g.trade_date, g.symbol, f.fid, g.k, CASE f.pos WHEN 1 THEN g1 WHEN 2 THEN g2 ELSE g3 END AS v
+        FROM g CROSS JOIN f),
+  prod AS (SELECT trade_date, symbol, fid, count(v) AS m, product(1 + v / 100) AS pr
+           FROM x GROUP BY trade_date, symbol, fid)
+SELECT trade_date, symbol, fid AS factor_id,
+       CASE WHEN m = 3 AND pr >= 0 THEN 100 * (pow(pr, 1.0 / 3.0) - 1) END AS value
+FROM prod"""
+
+QUALITY_FACTORS_SQL = f"""
+WITH {_UNIVERSE}, {_ASOF}, {_VALUATIONS}
+SELECT a.trade_date, a.symbol, a.roe_q, a.roe AS roe_ttm, a.roa_q, a.roa AS roa_ttm,
+       a.gross_margin_q AS grossprofitmargin_q, a.gross_margin AS grossprofitmargin_ttm,
+       a.recurring_profit_share AS profitmargin_ttm, a.asset_turnover AS assetturnover_ttm,
+       {_div('v.pcf_op_lyr', 'a.roa_q')} AS operationcashflowratio_q,
+       {_div('v.pcf_op_ttm', 'a.roa')} AS operationcashflowratio_ttm
+FROM a LEFT JOIN v USING (trade_date, symbol)"""
+
+LEVERAGE_SIZE_FACTORS_SQL = f"""
+WITH {_UNIVERSE}, {_ASOF}, {_VALUATIONS}, {_SESSIONS}, {_PANEL}
+SELECT a.trade_date, a.symbol, a.cash_ratio AS cashration, a.current_ratio AS currentratio,
+       a.assets_to_equity AS equitymultiplier,
+       CASE WHEN v.market_value > 0 THEN ln(v.market_value) END AS ln_capital,
+       CASE WHEN ps.adj_close > 0 THEN ln(ps.adj_close) END AS ln_price, ps.adj_close AS close_bak
+FROM a LEFT JOIN v USING (trade_date, symbol) LEFT JOIN ps USING (trade_date, symbol)"""
+
+MARKET_MODEL_SQL = f"""
+WITH {_SESSIONS}, {_PANEL},
+  win AS (SELECT trade_date FROM s WHERE n > (SELECT max(n) FROM s) - 249),
+  ix AS (SELECT trade_date, max(close) AS close, max_by(pre_close, close) AS pre_close
+         FROM index_prices WHERE index_code = 'IX0300.SH' GROUP BY trade_date),
+  xr AS (SELECT win.trade_date, coalesce({_div('ix.close', 'ix.pre_close')} - 1, 0) AS x
+         FROM win LEFT JOIN ix USING (trade_date)),
+  syms AS (SELECT symbol FROM ps WHERE n = (SELECT max(n) FROM s)),
+  pts AS (SELECT syms.symbol, xr.x, coalesce({_div('ps.close', 'ps.pre_close')} - 1, 0) AS y
+          FROM syms CROSS JOIN xr LEFT JOIN ps ON ps.symbol = syms.symbol AND ps.trade_date = xr.trade_date),
+  fit AS (SELECT symbol, regr_intercept(y, x) AS a, regr_slope(y, x) AS b, var_pop(x) AS vx FROM pts GROUP BY symbol)
+SELECT fit.symbol, CASE WHEN vx > 0 THEN a END AS h_alpha,
+       CASE WHEN vx > 0 THEN b * stddev_pop(pts.y - a - b * pts.x) END AS beta_consistence
+FROM fit JOIN pts USING (symbol)
+GROUP BY fit.symbol, a, b, vx"""
+
+BENCHMARK_SERIES_SQL = f"""
+WITH {_SESSIONS}
+SELECT DISTINCT index_code, trade_date, close, pre_close FROM index_prices
+WHERE index_code = 'IX0300.SH' AND trade_date IN (SELECT trade_date FROM s WHERE n > (SELECT max(n) FROM s) - 250)"""
+
+LATEST_SESSION_SNAPSHOT_SQL = f"""
+WITH {_LAST}
+SELECT symbol, trade_date, max(market_value) AS market_value, max_by(pe_ttm, market_value) AS pe_ttm,
+       max_by(pb, market_value) AS pb
+FROM valuations WHERE trade_date = (SELECT d FROM last)
+GROUP BY symbol, trade_date"""
+
+_LONG_MOMENTUM = f"""{_SESSIONS}, {_PANEL}, {_HORIZONS},
+  f AS (SELECT a.trade_date, a.symbol, 'relative_strength_' || h.sfx AS factor_id,
+               {_div('a.adj_close', 'b.adj_close')} - 1 AS value
+        FROM ps a CROSS JOIN h LEFT JOIN ps b ON b.symbol = a.symbol AND b.n = a.n - h.k)"""
+
+PCT_RANK_SQL = f"""
+WITH {_LONG_MOMENTUM}
+SELECT trade_date, symbol, factor_id,
+       CASE WHEN value IS NOT NULL THEN
+         row_number() OVER (PARTITION BY trade_date, factor_id ORDER BY value NULLS LAST, symbol)
+         / count(value) OVER (PARTITION BY trade_date, factor_id) END AS rank
+FROM f"""
+
+QUANTILE_LABEL_SQL = f"""
+WITH {_SESSIONS}, {_PANEL},
+  fr AS (SELECT a.trade_date, a.symbol, c.adj_close / b.adj_close - 1 AS ret
+         FROM ps a JOIN ps b ON b.symbol = a.symbol AND b.n = a.n + 1
+                   JOIN ps c ON c.symbol = a.symbol AND c.n = a.n + 3
+         WHERE b.adj_close <> 0 AND c.adj_close IS NOT NULL),
+  cuts AS (SELECT trade_date, quantile_cont(ret, 0.8) AS hi, quantile_cont(ret, 0.2) AS lo FROM fr GROUP BY trade_date)
+SELECT trade_date, symbol, ret, CAST(CASE WHEN ret >= hi THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM fr JOIN cuts USING (trade_date)
+WHERE ret >= hi OR ret <= lo"""
+
+ZSCORE_CLIP_SQL = f"""
+WITH {_SESSIONS}, {_PANEL}, {_HORIZONS}, {_RETURNS},
+  f AS (SELECT a.trade_date, a.symbol, 'relative_strength_' || h.sfx AS factor_id,
+               {_div('a.adj_close', 'b.adj_close')} - 1 AS value
+        FROM ps a CROSS JOIN h LEFT JOIN ps b ON b.symbol = a.symbol AND b.n = a.n - h.k
+        UNION ALL
+        SELECT a.trade_date, a.symbol, 'std_' || h.sfx,
+               CASE WHEN count(b.r) >= 2 THEN stddev_samp(b.r) END
+        FROM ps a CROSS JOIN h LEFT JOIN r b ON b.symbol = a.symbol AND b.n BETWEEN a.n - h.k + 1 AND a.n
+        GROUP BY a.trade_date, a.symbol, h.sfx),
+  filled AS (SELECT trade_date, symbol, factor_id,
+                    coalesce(value, avg(value) OVER (PARTITION BY trade_date, factor_id)) AS x FROM f),
+  st AS (SELECT *, avg(x) OVER (PARTITION BY trade_date, factor_id) AS mu,
+                stddev_pop(x) OVER (PARTITION BY trade_date, factor_id) AS sd FROM filled)
+SELECT trade_date, symbol, factor_id,
+       CASE WHEN sd > 0 THEN least(greatest((x - mu) / sd, -3), 3) ELSE 0 END AS value
+FROM st"""
+
+MAD_WINSORIZE_SQL = f"""
+WITH {_LONG_MOMENTUM},
+  z AS (SELECT trade_date, symbol, factor_id, coalesce(value, 0) AS x FROM f),
+  med AS (SELECT trade_date, factor_id, median(x) AS m FROM z GROUP BY ALL),
+  mad AS (SELECT z.trade_date, z.factor_id, med.m, median(abs(z.x - med.m)) AS d
+          FROM z JOIN med USING (trade_date, factor_id) GROUP BY ALL)
+SELECT z.trade_date, z.symbol, z.factor_id,
+       least(greatest(z.x, mad.m - 3 * 1.483 * mad.d), mad.m + 3 * 1.483 * mad.d) AS value
+FROM z JOIN mad USING (trade_date, factor_id)"""
+
+ZSCORE_SAMPLE_SQL = f"""
+WITH {_LONG_MOMENTUM},
+  c AS (SELECT trade_date, symbol, factor_id, CASE WHEN value IS NOT NULL THEN least(greatest(value, -1e10), 1e10) END AS x FROM f),
+  st AS (SELECT *, avg(x) OVER (PARTITION BY trade_date, factor_id) AS mu,
+                stddev_samp(x) OVER (PARTITION BY trade_date, factor_id) AS sd FROM c)
+SELECT trade_date, symbol, factor_id, CASE WHEN sd > 0 THEN (x - mu) / sd END AS value FROM st"""
+
+FACTOR_PIVOT_SQL = f"""
+WITH {_LONG_MOMENTUM}
+SELECT trade_date, symbol,
+       max(value) FILTER (WHERE factor_id = 'relative_strength_12m') AS relative_strength_12m,
+       max(value) FILTER (WHERE factor_id = 'relative_strength_1m') AS relative_strength_1m,
+       max(value) FILTER (WHERE factor_id = 'relative_strength_2m') AS relative_strength_2m,
+       max(value) FILTER (WHERE factor_id = 'relative_strength_3m') AS relative_strength_3m,
+       max(value) FILTER (WHERE factor_id = 'relative_strength_6m') AS relative_strength_6m
+FROM f GROUP BY trade_date, symbol"""
