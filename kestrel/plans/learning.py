@@ -60,3 +60,29 @@ def mlp_classify(spark: SparkSession, root: str, hidden: int = 32, seed: int = 4
     labels = F.array(*[F.lit(c) for c in classes])
     return pred.select("vec_id", F.element_at(labels, F.col("prediction").cast("int") + 1).cast("bigint")
                        .alias("predicted"))
+
+
+# ---- DuckDB statements of the same results (tests compare them with the jobs above) ---------------------
+
+FEATURE_STANDARDIZE_SQL = """
+WITH x AS (SELECT c_custkey, 'c_acctbal' AS field, CAST(c_acctbal AS DOUBLE) AS v FROM customer
+           UNION ALL SELECT c_custkey, 'c_nationkey', CAST(c_nationkey AS DOUBLE) FROM customer),
+  st AS (SELECT field, avg(v) AS mu, stddev_samp(v) AS sd FROM x GROUP BY field)
+SELECT x.c_custkey, x.field, CASE WHEN st.sd <> 0 THEN (x.v - st.mu) / st.sd END AS z
+FROM x JOIN st USING (field)"""
+
+QUARTILE_BUCKET_SQL = """
+WITH q AS (SELECT quantile_cont(c_acctbal, 0.25) AS q1, quantile_cont(c_acctbal, 0.5) AS q2,
+                  quantile_cont(c_acctbal, 0.75) AS q3 FROM customer)
+SELECT c_custkey,
+       CASE WHEN c_acctbal IS NOT NULL THEN
+         CAST((c_acctbal > q1)::INT + (c_acctbal > q2)::INT + (c_acctbal > q3)::INT AS INTEGER) END AS bucket
+FROM customer, q"""
+
+SAMPLE_CLEAN_SQL = """
+WITH c AS (SELECT c_custkey, trim(CAST(c_mktsegment AS VARCHAR)) AS seg, trim(CAST(c_acctbal AS VARCHAR)) AS bal
+           FROM customer)
+SELECT c_custkey, CASE WHEN seg IS NULL OR seg = '' OR seg = 'None' THEN '0' ELSE seg END AS segment,
+       CASE WHEN bal IS NULL OR bal = '' OR bal = 'None' THEN 0.0 ELSE coalesce(TRY_CAST(bal AS DOUBLE), 0.0) END
+         AS balance
+FROM c"""

@@ -322,17 +322,17 @@ def daily_factor_table(spark: SparkSession, root: str, start=None, end=None, out
 
 _SESSIONS = """s AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS n
                   FROM (SELECT DISTINCT trade_date FROM calendar WHERE trade_date IS NOT NULL))"""
-_PANEL = """p AS (SELECT symbol, trade_date, max(close) AS close, max_by(pre_close, close) AS pre_close,
-                  max_by(adj_close, close) AS adj_close, max_by(high, close) AS high,
-                  max_by(low, close) AS low, max_by(volume, close) AS volume
-             FROM prices GROUP BY symbol, trade_date),
+def latest_row_sql(table: str, columns: list[str]) -> str:
+    """Rows of ``table`` one per (symbol, trade_date): the greatest value of the first column, then of the
+    next ones, NULL lowest."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in columns)
+    return (f"(SELECT * EXCLUDE (rn) FROM (SELECT symbol, trade_date, {', '.join(columns)}, "
+            f"row_number() OVER (PARTITION BY symbol, trade_date ORDER BY {order}) AS rn FROM {table}) WHERE rn = 1)")
+
+
+_PANEL = f"""p AS {latest_row_sql('prices', PRICE_COLUMNS)},
   ps AS (SELECT p.*, s.n FROM p LEFT JOIN s USING (trade_date))"""
-_VALUATIONS = """v AS (SELECT symbol, trade_date, max(market_value) AS market_value,
-                  max_by(pe_ttm, market_value) AS pe_ttm, max_by(pb, market_value) AS pb,
-                  max_by(ps_ttm, market_value) AS ps_ttm, max_by(pcf_net_ttm, market_value) AS pcf_net_ttm,
-                  max_by(pcf_op_ttm, market_value) AS pcf_op_ttm, max_by(pcf_op_lyr, market_value) AS pcf_op_lyr,
-                  max_by(turn, market_value) AS turn, max_by(float_shares, market_value) AS float_shares
-             FROM valuations GROUP BY symbol, trade_date)"""
+_VALUATIONS = f"v AS {latest_row_sql('valuations', VALUATION_COLUMNS)}"
 # Look-back lengths in sessions and their factor-id suffixes.
 _HORIZONS = "h(k, sfx) AS (VALUES (20, '1m'), (40, '2m'), (60, '3m'), (120, '6m'), (240, '12m'))"
 _RETURNS = """r AS (SELECT a.symbol, a.trade_date, a.n,
@@ -361,7 +361,7 @@ def _div(a: str, b: str) -> str:
 
 SNAPSHOT_SCAN_SQL = f"""
 WITH {_LAST}
-SELECT symbol, max_by(pe_ttm, market_value) AS value
+SELECT symbol, arg_max_null(pe_ttm, market_value) AS value
 FROM (SELECT DISTINCT symbol, trade_date, market_value, pe_ttm FROM valuations)
 WHERE trade_date = (SELECT d FROM last)
 GROUP BY symbol"""
@@ -488,7 +488,7 @@ FROM a LEFT JOIN v USING (trade_date, symbol) LEFT JOIN ps USING (trade_date, sy
 MARKET_MODEL_SQL = f"""
 WITH {_SESSIONS}, {_PANEL},
   win AS (SELECT trade_date FROM s WHERE n > (SELECT max(n) FROM s) - 249),
-  ix AS (SELECT trade_date, max(close) AS close, max_by(pre_close, close) AS pre_close
+  ix AS (SELECT trade_date, max(close) AS close, arg_max_null(pre_close, close) AS pre_close
          FROM index_prices WHERE index_code = 'IX0300.SH' GROUP BY trade_date),
   xr AS (SELECT win.trade_date, coalesce({_div('ix.close', 'ix.pre_close')} - 1, 0) AS x
          FROM win LEFT JOIN ix USING (trade_date)),
@@ -508,8 +508,8 @@ WHERE index_code = 'IX0300.SH' AND trade_date IN (SELECT trade_date FROM s WHERE
 
 LATEST_SESSION_SNAPSHOT_SQL = f"""
 WITH {_LAST}
-SELECT symbol, trade_date, max(market_value) AS market_value, max_by(pe_ttm, market_value) AS pe_ttm,
-       max_by(pb, market_value) AS pb
+SELECT symbol, trade_date, max(market_value) AS market_value, arg_max_null(pe_ttm, market_value) AS pe_ttm,
+       arg_max_null(pb, market_value) AS pb
 FROM valuations WHERE trade_date = (SELECT d FROM last)
 GROUP BY symbol, trade_date"""
 
