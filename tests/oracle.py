@@ -54,10 +54,13 @@ def rows_equal(got, want, rel: float = 1e-6, abs_tol: float = 1e-9) -> tuple[boo
     return True, ""
 
 
-def check(df, root: str, sql: str, rel: float = 1e-6):
+def check(df, root: str, sql: str, rel: float = 1e-6, allow_empty: bool = False):
     """Assert the DataFrame equals the statement's result, columns by position."""
     got = [tuple(r) for r in df.collect()]
     want = duck(root).execute(sql).fetchall()
     ok, msg = rows_equal(got, want, rel)
     assert ok, msg
-    assert got, "empty result"
+    assert got or allow_empty, "empty result"
+    if got and len(got[0]) > 2:
+        # Not all NULL: some value column carries data.
+        assert any(v is not None for r in got for v in r[2:]), "all values NULL"
