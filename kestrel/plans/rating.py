@@ -50,7 +50,8 @@ def daily_rating(spark: SparkSession, root: str, as_of=None, horizon: int = 2, l
     factors = factor_table(t, first, d).cache()
     ranks = xs.pct_rank(factors.where(F.col("factor_id").isin(*FEATURES)))
     wide = ranks.groupBy("trade_date", "symbol").pivot("factor_id", FEATURES).agg(F.first("rank"))
-    present = factors.where(F.col("value").isNotNull()).select("trade_date", "symbol").distinct()
+    present = (factors.where(F.col("value").isNotNull() & F.col("factor_id").isin(*FEATURES))
+               .select("trade_date", "symbol").distinct())
     wide = wide.join(present, ["trade_date", "symbol"], "left_semi").fillna(0.5, subset=FEATURES)
 
     prices = t.prices.where(F.col("trade_date") <= F.lit(d)).select("symbol", "trade_date", *PRICE_COLUMNS)
