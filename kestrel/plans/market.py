@@ -239,6 +239,12 @@ def factor_pivot(spark: SparkSession, root: str) -> DataFrame:
     return to_wide(relative_strength(spark, root), KEYS, ids)
 
 
+def factor_unpivot(spark: SparkSession, root: str) -> DataFrame:
+    """The momentum factors pivoted wide and back to long rows, NULL values kept (a round trip)."""
+    ids = [f"relative_strength_{s}" for s in fx.HORIZONS.values()]
+    return to_long(factor_pivot(spark, root), KEYS, sorted(ids))
+
+
 def _style_factors(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, root)
     panel = _prices(t)
@@ -572,6 +578,9 @@ WITH {_LONG_MOMENTUM},
                 stddev_samp(x) OVER (PARTITION BY trade_date, factor_id) AS sd FROM c)
 SELECT trade_date, symbol, factor_id, CASE WHEN sd > 0 THEN (x - mu) / sd END AS value FROM st"""
 
+# Pivoting unique long rows and unpivoting them again gives the long rows back.
+FACTOR_UNPIVOT_SQL = RELATIVE_STRENGTH_SQL
+
 FACTOR_PIVOT_SQL = f"""
 WITH {_LONG_MOMENTUM}
 SELECT trade_date, symbol,
