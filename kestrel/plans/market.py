@@ -543,8 +543,8 @@ SELECT trade_date, symbol, ret, CAST(CASE WHEN ret >= hi THEN 1 ELSE 0 END AS IN
 FROM fr JOIN cuts USING (trade_date)
 WHERE ret >= hi OR ret <= lo"""
 
-ZSCORE_CLIP_SQL = f"""
-WITH {_SESSIONS}, {_PANEL}, {_HORIZONS}, {_RETURNS},
+# Momentum and volatility factors in long form: the input of the normalisation and long-short reports.
+_STYLE_FACTORS = f"""{_SESSIONS}, {_PANEL}, {_HORIZONS}, {_RETURNS},
   f AS (SELECT a.trade_date, a.symbol, 'relative_strength_' || h.sfx AS factor_id,
                {_div('a.adj_close', 'b.adj_close')} - 1 AS value
         FROM ps a CROSS JOIN h LEFT JOIN ps b ON b.symbol = a.symbol AND b.n = a.n - h.k
@@ -552,7 +552,26 @@ WITH {_SESSIONS}, {_PANEL}, {_HORIZONS}, {_RETURNS},
         SELECT a.trade_date, a.symbol, 'std_' || h.sfx,
                CASE WHEN count(b.r) >= 2 THEN stddev_samp(b.r) END
         FROM ps a CROSS JOIN h LEFT JOIN r b ON b.symbol = a.symbol AND b.n BETWEEN a.n - h.k + 1 AND a.n
-        GROUP BY a.trade_date, a.symbol, h.sfx),
+        GROUP BY a.trade_date, a.symbol, h.sfx)"""
+_FORWARD = """fr AS (SELECT a.trade_date, a.symbol, c.adj_close / b.adj_close - 1 AS ret
+         FROM ps a JOIN ps b ON b.symbol = a.symbol AND b.n = a.n + 1
+                   JOIN ps c ON c.symbol = a.symbol AND c.n = a.n + 3
+         WHERE b.adj_close <> 0 AND c.adj_close IS NOT NULL)"""
+_LONG_SHORT = """ls AS (
+  SELECT trade_date, factor_id,
+         CASE WHEN max(n) < 200 THEN 0.0
+              ELSE avg(ret) FILTER (WHERE rn > n - floor(n / 5)) - avg(ret) FILTER (WHERE rn <= floor(n / 5)) END
+           AS spread
+  FROM (SELECT f.trade_date, f.symbol, f.factor_id, fr.ret,
+               row_number() OVER (PARTITION BY f.trade_date, f.factor_id ORDER BY f.value, f.symbol) AS rn,
+               count(*) OVER (PARTITION BY f.trade_date, f.factor_id) AS n
+        FROM f JOIN fr USING (trade_date, symbol) WHERE f.value IS NOT NULL AND fr.ret IS NOT NULL)
+  GROUP BY trade_date, factor_id)"""
+# Styles of the two families: momentum and volatility both take the highest minus the lowest fifth.
+_STYLE_OF = "CASE WHEN factor_id LIKE 'relative_strength_%' THEN 'momentum' ELSE 'volatility' END"
+
+ZSCORE_CLIP_SQL = f"""
+WITH {_STYLE_FACTORS},
   filled AS (SELECT trade_date, symbol, factor_id,
                     coalesce(value, avg(value) OVER (PARTITION BY trade_date, factor_id)) AS x FROM f),
   st AS (SELECT *, avg(x) OVER (PARTITION BY trade_date, factor_id) AS mu,
@@ -590,3 +609,11 @@ SELECT trade_date, symbol,
        max(value) FILTER (WHERE factor_id = 'relative_strength_3m') AS relative_strength_3m,
        max(value) FILTER (WHERE factor_id = 'relative_strength_6m') AS relative_strength_6m
 FROM f GROUP BY trade_date, symbol"""
+
+FACTOR_LONG_SHORT_SQL = f"WITH {_STYLE_FACTORS}, {_FORWARD}, {_LONG_SHORT} SELECT * FROM ls"
+
+STYLE_RETURN_SQL = f"""
+WITH {_STYLE_FACTORS}, {_FORWARD}, {_LONG_SHORT}
+SELECT trade_date, 'factor' AS kind, factor_id AS id, spread AS value FROM ls
+UNION ALL
+SELECT trade_date, 'style', {_STYLE_OF}, avg(spread) FROM ls GROUP BY trade_date, {_STYLE_OF}"""

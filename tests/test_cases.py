@@ -318,3 +318,15 @@ def test_exact_turnover_sum_is_order_independent(spark):
     pick = F.col("trade_date") == days(3)[-1]
     assert one.where(pick).first()["turnover_x"] == many.where(pick).first()["turnover_x"] == round(7 / 3, 4)
     assert not math.isnan(one.where(pick).first()["turnover_x"])
+
+
+@pytest.mark.parametrize("n, style, want", [(200, "momentum", 160.0), (200, "none", -160.0), (199, "momentum", 0.0)])
+def test_long_short_spread_by_fifths(spark, n, style, want):
+    day = D(2024, 1, 2)
+    factors = spark.createDataFrame([(day, f"s{i:04d}", "f", float(i)) for i in range(n)] + [(day, "zz", "f", None)],
+                                    "trade_date date, symbol string, factor_id string, value double")
+    returns = spark.createDataFrame([(day, f"s{i:04d}", float(i)) for i in range(n)],
+                                    "trade_date date, symbol string, ret double")
+    catalog = spark.createDataFrame([("f", style)], "factor_id string, style string")
+    # k = 40 of 200: the top fifth's mean is 179.5, the bottom fifth's 19.5.
+    assert xs.factor_long_short(factors, catalog, returns).first()["spread"] == pytest.approx(want)
