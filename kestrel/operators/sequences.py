@@ -61,3 +61,16 @@ def panel_matrix(panel: DataFrame, symbols: list[str], start, end, value: str =
     rows = panel.where(F.col("symbol").isin(*symbols)
                        & F.col("trade_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     return rows.groupBy("trade_date").pivot("symbol", sorted(symbols)).agg(F.max(value))
+
+
+def series_slice(df: DataFrame, date_col: str = "trade_date", start=None, end=None,
+                 key_col: str | None = None, key=None) -> DataFrame:
+    """One group's rows, or a half-open date range ``[start, end)``, in date order."""
+    out = df
+    if key_col is not None:
+        out = out.where(F.col(key_col) == F.lit(key))
+    if start is not None:
+        out = out.where(F.col(date_col) >= F.lit(start).cast("date"))
+    if end is not None:
+        out = out.where(F.col(date_col) < F.lit(end).cast("date"))
+    return out.orderBy(date_col)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import customers as cu
 from kestrel.session import scratch_path
+from kestrel.sources import sinks
 from kestrel.sources.tables import Tables
 
 PURCHASE_COLUMNS = ["serial_no", "customer_id", "fund_code", "trade_date", "amount"]
@@ -55,11 +56,11 @@ def fund_purchase_affinity(spark: SparkSession, root: str, as_of=None, output: s
     """
     t = Tables(spark, root)
     out = (output or scratch_path(spark, "fund_purchase_affinity")).rstrip("/")
-    cu.purchase_summary(_purchases(t, as_of), t.funds).write.mode("overwrite").parquet(f"{out}/purchase_summary")
+    sinks.replace_table(cu.purchase_summary(_purchases(t, as_of), t.funds), f"{out}/purchase_summary")
     summary = spark.read.parquet(f"{out}/purchase_summary")
-    cu.category_affinity(summary).write.mode("overwrite").parquet(f"{out}/category_affinity")
-    cu.company_affinity(summary).write.mode("overwrite").parquet(f"{out}/company_affinity")
-    cu.manager_affinity(summary).write.mode("overwrite").parquet(f"{out}/manager_affinity")
+    sinks.replace_table(cu.category_affinity(summary), f"{out}/category_affinity")
+    sinks.replace_table(cu.company_affinity(summary), f"{out}/company_affinity")
+    sinks.replace_table(cu.manager_affinity(summary), f"{out}/manager_affinity")
     return spark.read.parquet(f"{out}/category_affinity")
 
 

@@ -19,6 +19,7 @@ from kestrel.operators import factors as fx
 from kestrel.operators import fundamentals as fa
 from kestrel.operators.catalog import FACTOR_IDS, factor_catalog
 from kestrel.operators.panel import latest_by, price_panel, sessions, to_long, to_wide, valuation_panel
+from kestrel.sources import sinks
 from kestrel.sources.tables import Tables
 
 PRICE_COLUMNS = ["close", "pre_close", "adj_close", "high", "low", "volume"]
@@ -316,8 +317,7 @@ def daily_factor_table(spark: SparkSession, root: str, start=None, end=None, out
         start = end
     table = factor_table(t, start, end)
     if output:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        table.write.mode("overwrite").partitionBy("trade_date").parquet(output)
+        sinks.replace_partitions(table, output, ["trade_date"])
         table = spark.read.parquet(output).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
     return table
 

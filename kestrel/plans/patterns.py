@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import patterns as pt
 from kestrel.operators.panel import latest_by
+from kestrel.sources import sinks
 
 
 def close_windows(prices: DataFrame) -> DataFrame:
@@ -50,5 +51,4 @@ def forecast_lines(lines: DataFrame, calendar: DataFrame, templates: DataFrame,
 
 def write_forecasts(spark: SparkSession, forecast: DataFrame, output: str) -> None:
     """Replace only the written dates' partitions, so a rerun of a day is idempotent."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    forecast.write.mode("overwrite").partitionBy("trade_date").parquet(output)
+    sinks.replace_partitions(forecast, output, ["trade_date"])

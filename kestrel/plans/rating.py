@@ -11,8 +11,6 @@ gives the same ratings.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +23,7 @@ from kestrel.operators.catalog import FACTOR_IDS, FACTOR_STYLE
 from kestrel.operators.panel import price_panel
 from kestrel.plans.market import PRICE_COLUMNS, factor_table, session_dates
 from kestrel.session import checkpoint_dir, scratch_path
+from kestrel.sources import sinks
 from kestrel.sources.tables import Tables
 
 FEATURES = [f for f in FACTOR_IDS if f != "close_bak"]
@@ -74,13 +73,10 @@ def daily_rating(spark: SparkSession, root: str, as_of=None, horizon: int = 2, l
     ratings = scored.join(cap, "symbol", "left").select("trade_date", "symbol", "score", "ln_capital")
 
     out = (output or scratch_path(spark, "daily_rating")).rstrip("/")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    ratings.write.mode("overwrite").partitionBy("trade_date").parquet(f"{out}/ratings")
+    sinks.replace_partitions(ratings, f"{out}/ratings", ["trade_date"])
     style = xs.zscore_clip(factors.where((F.col("trade_date") == F.lit(d)) & F.col("factor_id").isin(*STYLE_FACTORS)))
-    style.write.mode("overwrite").partitionBy("trade_date").parquet(f"{out}/normalised_factors")
-    status = spark.createDataFrame([("daily_rating", d, 1, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                                   "work_id string, data_date date, status int, entry_time timestamp")
-    status.write.mode("append").parquet(f"{out}/load_status")
+    sinks.replace_partitions(style, f"{out}/normalised_factors", ["trade_date"])
+    sinks.append_status(spark, f"{out}/load_status", "daily_rating", d)
     factors.unpersist()
     return spark.read.parquet(f"{out}/ratings").where(F.col("trade_date") == F.lit(d)).select(
         "trade_date", "symbol", "score", "ln_capital")

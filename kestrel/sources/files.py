@@ -23,7 +23,6 @@ BOOK_LEVELS = 10
 BID_PRICE, BID_QTY, ASK_PRICE, ASK_QTY = "买{}价", "买{}量", "卖{}价", "卖{}量"
 # Prices in the files are scaled by 10,000; times, volumes, traded value and book sizes are not.
 PRICE_SCALE = 10_000.0
-LEVEL = "array<struct<price:double,qty:bigint>>"
 
 
 def _number(c: Column) -> Column:
@@ -118,3 +117,10 @@ def log_folder(spark: SparkSession, path: str) -> DataFrame:
     """``(file, text)``: each log file of a folder or glob as one text; a file must fit in one task."""
     return spark.read.option("wholetext", True).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
+
+
+def factor_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A factor catalogue file ``factor_id, factor_name, style_id, style_name`` (with a header), trimmed."""
+    names = ["factor_id", "factor_name", "style_id", "style_name"]
+    raw = spark.read.option("header", True).schema(StructType([StructField(n, StringType()) for n in names])).csv(path)
+    return raw.select(*[F.trim(F.col(n)).alias(n) for n in names]).where(F.col("factor_id") != "")
