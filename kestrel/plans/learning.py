@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import classifier as cl
 from kestrel.operators import features as fe
 from kestrel.sources.tables import Tables
 
@@ -40,26 +39,20 @@ def sample_split(spark: SparkSession, root: str, seed: int = 42, test_fraction:
     return split.select("o_orderkey", "side")
 
 
-def mlp_classify(spark: SparkSession, root: str, hidden: int = 32, seed: int = 42, max_iter: int = 200) -> DataFrame:
-    """One-hidden-layer softmax classifier on embedding vectors; predictions for the test side.
-
-    MLlib's perceptron trains with L-BFGS on all partitions; its hidden units
-    are sigmoid.
-    """
+def mlp_classify(spark: SparkSession, root: str, hidden: int = 32, seed: int = 42, rounds: int = 30) -> DataFrame:
+    """One-hidden-layer softmax classifier (ReLU units) on embedding vectors, trained on a seeded
+    80% split by ``vec_id`` hash; predictions for the test side."""
     e = Tables(spark, root).embeddings.where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
     e = fe.hash_split(e.select("vec_id", "embedding", "label"), "vec_id", seed, 0.2)
-    dim = len(e.select("embedding").first()[0])
+    dim = e.select(F.max(F.size("embedding"))).first()[0]
     classes = [r[0] for r in e.select("label").distinct().orderBy("label").collect()]
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1
     data = e.where(F.size("embedding") == dim).select(
-        "vec_id", "side", array_to_vector(F.col("embedding").cast("array<double>")).alias("features"),
-        index.cast("double").alias("y"))
-    model = MultilayerPerceptronClassifier(featuresCol="features", labelCol="y", layers=[dim, hidden, len(classes)],
-                                           seed=seed, maxIter=max_iter).fit(data.where(F.col("side") == "train"))
-    pred = model.transform(data.where(F.col("side") == "test"))
+        "vec_id", "side", F.col("embedding").cast("array<double>").alias("features"), index.cast("int").alias("y"))
+    model = cl.fit_mlp(spark, data.where(F.col("side") == "train"), dim, len(classes), hidden, rounds, seed=seed)
+    pred = cl.predict_mlp(spark, model, data.where(F.col("side") == "test"), "vec_id")
     labels = F.array(*[F.lit(c) for c in classes])
-    return pred.select("vec_id", F.element_at(labels, F.col("prediction").cast("int") + 1).cast("bigint")
-                       .alias("predicted"))
+    return pred.select("vec_id", F.element_at(labels, F.col("class_index") + 1).cast("bigint").alias("predicted"))
 
 
 # ---- DuckDB statements of the same results (tests compare them with the jobs above) ---------------------

@@ -187,3 +187,20 @@ def test_fm_learns_a_planted_linear_rule(spark):
     got = max(h["auc"] for h in history)
     assert best_possible > 0.85
     assert got > 0.8 and got > best_possible - 0.03
+
+
+def test_mlp_learns_planted_classes(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(4, 8)) * 2
+    y = rng.integers(0, 4, 2000)
+    x = centres[y] + rng.normal(size=(2000, 8))
+    rows = [(i, [float(v) for v in xi], int(yi)) for i, (xi, yi) in enumerate(zip(x, y))]
+    data = spark.createDataFrame(rows, "vec_id long, features array<double>, y int").repartition(4)
+    split = fe.hash_split(data, "vec_id", 1, 0.2)
+    from kestrel.operators import classifier as cl
+    model = cl.fit_mlp(spark, split.where(F.col("side") == "train"), 8, 4, hidden=16, rounds=10)
+    pred = cl.predict_mlp(spark, model, split.where(F.col("side") == "test"), "vec_id")
+    got = {r["vec_id"]: r["class_index"] for r in pred.collect()}
+    acc = np.mean([got[i] == y[i] for i in got])
+    majority = np.bincount(y[list(got)]).max() / len(got)
+    assert acc > majority + 0.3
