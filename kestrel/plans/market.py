@@ -268,11 +268,13 @@ def style_return(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the daily factor table ------------------------------------------------------------------------------
 
-def factor_table(t: Tables, start, end, lookback: int = 250) -> DataFrame:
+def factor_table(t: Tables, start, end, lookback: int = 250, kept: list | None = None) -> DataFrame:
     """All 57 factors for the listed stocks on sessions in [start, end], long form.
 
     Scans start ``lookback`` sessions before ``start`` (enough for the 240-session
-    windows and the 249-session regression); report history is read whole.
+    windows and the 249-session regression); report history is read whole. The
+    panels that feed several factor families are persisted; they are appended to
+    ``kept`` so the caller can release them once the table is written.
     """
     first = session_dates(t, start, back=lookback)[0] or start
     # Each panel feeds several factor families: keep them (memory, spilling to disk) for this plan.
@@ -280,6 +282,8 @@ def factor_table(t: Tables, start, end, lookback: int = 250) -> DataFrame:
     vals = _valuations(t, first).persist()
     universe = fa.listed_universe(t.calendar, t.listings, start, end).persist()
     asof = fa.asof_reports(universe, t.reports).persist()
+    if kept is not None:
+        kept.extend([prices, vals, universe, asof])
     in_range = F.col("trade_date").between(F.lit(start), F.lit(end))
 
     parts = [
@@ -315,9 +319,12 @@ def daily_factor_table(spark: SparkSession, root: str, start=None, end=None, out
         end = session_dates(t)[1]
     if start is None:
         start = end
-    table = factor_table(t, start, end)
+    kept: list = []
+    table = factor_table(t, start, end, kept=kept)
     if output:
         sinks.replace_partitions(table, output, ["trade_date"])
+        for df in kept:
+            df.unpersist()
         table = spark.read.parquet(output).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
     return table
 
