@@ -330,3 +330,20 @@ def test_long_short_spread_by_fifths(spark, n, style, want):
     catalog = spark.createDataFrame([("f", style)], "factor_id string, style string")
     # k = 40 of 200: the top fifth's mean is 179.5, the bottom fifth's 19.5.
     assert xs.factor_long_short(factors, catalog, returns).first()["spread"] == pytest.approx(want)
+
+
+def test_forecast_direction_and_dates(spark):
+    as_of = D(2024, 1, 5)
+    cal = spark.createDataFrame([(as_of + dt.timedelta(days=i),) for i in range(0, 10)], "trade_date date")
+    best = spark.createDataFrame([(f"S{i}", i, 0.9, as_of, [10.0, 11.0]) for i in range(4)],
+                                 "symbol string, shape_no int, score double, as_of date, closes array<double>")
+    stats = spark.createDataFrame([(i, p, 2.7, 0.0, -0.5, 0.5, -1.0, 0.2) for i, p in enumerate([0.40, 0.45, 0.55, 0.60])],
+                                  "shape_no int, up_chance double, high_offset double, low_offset double, "
+                                  "max_amp_low double, max_amp_high double, min_amp_low double, min_amp_high double")
+    got = {r["symbol"]: r for r in pt.shape_forecast(best, stats, cal).collect()}
+    assert [(got[f"S{i}"]["direction"], round(got[f"S{i}"]["probability"], 10)) for i in range(4)] == [
+        ("down", 0.6), ("flat", 0.45), ("flat", 0.55), ("up", 0.6)]
+    r = got["S0"]
+    # Offsets are truncated and 0-based into the sessions after the window's last date.
+    assert (r["high_date"], r["low_date"]) == (as_of + dt.timedelta(days=3), as_of + dt.timedelta(days=1))
+    assert (r["close"], r["high_upper"], r["low_lower"]) == (11.0, 11.5, 10.0)
