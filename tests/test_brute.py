@@ -204,3 +204,17 @@ def test_mlp_learns_planted_classes(spark):
     acc = np.mean([got[i] == y[i] for i in got])
     majority = np.bincount(y[list(got)]).max() / len(got)
     assert acc > majority + 0.3
+
+
+@pytest.mark.parametrize("optimizer, lr", [("adagrad", 0.1), ("sgd", 0.5), ("momentum", 0.05)])
+def test_other_optimizers_learn_a_planted_rule(spark, optimizer, lr):
+    rng = np.random.default_rng(2)
+    n, fields = 4000, 2
+    idx = np.stack([rng.integers(0, 3, n) + 3 * f for f in range(fields)], axis=1)
+    label = (rng.random(n) < 1 / (1 + np.exp(-(4.0 * (idx[:, 0] == 1) - 2.0)))).astype(int)
+    rows = [(i, [int(v) for v in ix], [1.0] * fields, int(y)) for i, (ix, y) in enumerate(zip(idx, label))]
+    data = spark.createDataFrame(rows, "row long, indexes array<int>, values array<double>, label int")
+    split = fe.hash_split(data, "row", 5, 0.2)
+    _, history = rc.fit(spark, split.where(F.col("side") == "train").repartition(2), split.where(F.col("side") == "test"),
+                        "fm", 6, fields, lr=lr, epochs=4, optimizer=optimizer)
+    assert max(h["auc"] for h in history) > 0.75
