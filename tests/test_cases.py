@@ -347,3 +347,18 @@ def test_forecast_direction_and_dates(spark):
     # Offsets are truncated and 0-based into the sessions after the window's last date.
     assert (r["high_date"], r["low_date"]) == (as_of + dt.timedelta(days=3), as_of + dt.timedelta(days=1))
     assert (r["close"], r["high_upper"], r["low_lower"]) == (11.0, 11.5, 10.0)
+
+
+def test_ffm_score_is_the_field_aware_pairwise_sum(spark):
+    model = rc.FFM(4, 2, k=2, seed=1)
+    model.p["w0"] = np.array([0.2])
+    model.p["w"] = np.array([0.1, -0.2, 0.3, 0.05])
+    model.p["v"] = np.arange(16, dtype=float).reshape(4, 2, 2) / 10
+    samples = spark.createDataFrame([(1, 1, [0, 2], [1.0, 2.0]), (1, 2, [1, 3], [1.0, 1.0])],
+                                    "customer_id long, product_id long, indexes array<int>, values array<double>")
+    got = {r["product_id"]: r["score"] for r in rc.score_with(spark, model, samples, ["customer_id", "product_id"])
+           .collect()}
+    for pid, (i, j), (xi, xj) in [(1, (0, 2), (1.0, 2.0)), (2, (1, 3), (1.0, 1.0))]:
+        # Field 0 holds feature i, field 1 feature j: each uses its vector for the other's field.
+        z = 0.2 + model.p["w"][i] * xi + model.p["w"][j] * xj + model.p["v"][i, 1] @ model.p["v"][j, 0] * xi * xj
+        assert got[pid] == pytest.approx(1 / (1 + math.exp(-z)))
