@@ -362,3 +362,38 @@ def test_ffm_score_is_the_field_aware_pairwise_sum(spark):
         # Field 0 holds feature i, field 1 feature j: each uses its vector for the other's field.
         z = 0.2 + model.p["w"][i] * xi + model.p["w"][j] * xj + model.p["v"][i, 1] @ model.p["v"][j, 0] * xi * xj
         assert got[pid] == pytest.approx(1 / (1 + math.exp(-z)))
+
+
+def test_chronological_split_takes_the_latest_fifth(spark):
+    rows = [(k, D(2024, 1, 1) + dt.timedelta(days=k // 2)) for k in range(100)]
+    df = spark.createDataFrame(rows, "o_orderkey long, o_orderdate date")
+    sides = {r["o_orderkey"]: r["side"] for r in fe.chronological_split(df, ["o_orderdate", "o_orderkey"]).collect()}
+    assert sorted(k for k, s in sides.items() if s == "test") == list(range(80, 100))
+
+
+PROFILE = ("customer_id string, age int, average_assets double, peak_assets double, assessed boolean, "
+           "total_assets double, stock_value double, wealth_value double, monthly_stock_trades long, "
+           "deposits_month double, cash double, pnl_year double, wealth_share double, stock_share double, "
+           "tenure_days int")
+
+
+def test_every_customer_tag_fires_and_the_first_three_are_kept(spark):
+    from kestrel.operators import customers as cu
+    rows = [
+        # young affluent, high-net-worth trader, trading depositor, trading cash holder, trading profit, new
+        ("c1", 30, 500000.0, 1.0, True, 2e6, 1.5e6, 1e5, 5, 10.0, 5000.0, 100.0, 0.05, 0.9, 100),
+        # no tag at all: not assessed, small, no flows, old account
+        ("c2", 50, 1000.0, 0.0, False, 10.0, 0.0, 0.0, 0, 0.0, 0.0, 0.0, 0.0, 0.0, 1000),
+        # senior mass, wealth depositor, wealth cash holder, wealth loss
+        ("c3", 70, 1000.0, 5.0, True, 100.0, 10.0, 90.0, 0, 1.0, 2000.0, -5.0, 0.9, 0.1, 800),
+    ]
+    tags = cu.customer_tags(spark.createDataFrame(rows, PROFILE))
+    got = {r["customer_id"]: r.asDict() for r in tags.collect()}
+    assert [got["c1"][c] for c in cu.TAG_COLUMNS] == ["young affluent", "high-net-worth trader", "trading depositor",
+                                                      "trading cash holder", "trading profit", "new"]
+    assert all(got["c2"][c] is None for c in cu.TAG_COLUMNS)
+    assert [got["c3"][c] for c in cu.TAG_COLUMNS] == ["senior mass", None, "wealth depositor", "wealth cash holder",
+                                                      "wealth loss", None]
+    listed = {r["customer_id"]: r["tags"] for r in cu.tag_list(tags).collect()}
+    assert listed == {"c1": "young affluent,high-net-worth trader,trading depositor", "c2": "",
+                      "c3": "senior mass,wealth depositor,wealth cash holder"}
