@@ -397,3 +397,14 @@ def test_every_customer_tag_fires_and_the_first_three_are_kept(spark):
     listed = {r["customer_id"]: r["tags"] for r in cu.tag_list(tags).collect()}
     assert listed == {"c1": "young affluent,high-net-worth trader,trading depositor", "c2": "",
                       "c3": "senior mass,wealth depositor,wealth cash holder"}
+
+
+def test_ffm_own_field_scores_as_a_plain_fm(spark):
+    ffm = rc.FFM(4, 2, k=2, seed=3, own_field=True)
+    ffm.p["w"] = np.array([0.1, -0.2, 0.3, 0.05])
+    fm = rc.FM(4, 2, k=2)
+    fm.p["w0"], fm.p["w"] = ffm.p["w0"], ffm.p["w"]
+    # Feature i sits in field i // 2, and uses the vector of that field.
+    fm.p["v"] = np.stack([ffm.p["v"][i, i // 2] for i in range(4)])
+    idx, x = np.array([[0, 2], [1, 3]]), np.array([[1.0, 2.0], [0.5, 1.0]])
+    assert np.allclose(ffm.logits(idx, x), fm.logits(idx, x))
