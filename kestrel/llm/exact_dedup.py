@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from kestrel.llm.text import without_space
 from kestrel.session import scratch_path
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; small stores do not reserve space ahead, which would cost megabytes for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 ID_BUCKETS = 1 << 20
 
 
@@ -29,9 +34,9 @@ def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
     """Fold new files of ``digests`` rows under ``landing`` into the state folder; returns all groups held."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (spark.readStream.schema("doc_id long, text_sha256 string, n_chars int").parquet(landing)
          .groupBy("text_sha256")
@@ -39,7 +44,8 @@ def update_state(spark: SparkSession, landing: str, state: str) -> DataFrame:
          .writeStream.format("noop").outputMode("update").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return spark.read.format("statestore").load(state)
 
 
