@@ -20,7 +20,7 @@ UNIGRAM, BPE = 1, 2
 #: What an unknown character costs beyond the lowest score of the vocabulary.
 UNKNOWN_PENALTY = 10.0
 #: Neighbours, and segments of texts, that a worker remembers; a full memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class Vocabulary:
@@ -38,12 +38,15 @@ class Vocabulary:
         self.texts = [p.piece for p in proto.pieces]
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
+        self.characters = frozenset(p for p in self.ids if len(p) == 1)
         self.unknown_id = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
+        self.longest = max(map(len, self.ids))
+        self.score = [p.score for p in proto.pieces]
         self.written = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode()
                         for p in proto.pieces]
-        self._follows: dict[int, bool] = {}
+        self.follows: dict[int, bool] = {}
         # Byte-pair texts fall apart where no piece crosses: before white space and around line ends.
         whole_words = not any(SPACE in p.lstrip(SPACE) or "\n" in p and len(p) > 1 for p in self.ids)
         self._segment = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if self.bpe and whole_words else r"(?s).+")
@@ -74,12 +77,12 @@ class Vocabulary:
         ``before`` is -1 at the start of a segment and after an unknown character, which no merge crosses.
         """
         key = before * len(self.texts) + piece
-        allowed = self._follows.get(key)
+        allowed = self.follows.get(key)
         if allowed is None:
             parts = [self.texts[i] for i in (before, piece) if i >= 0]
-            if len(self._follows) >= REMEMBERED:
-                self._follows.clear()
-            allowed = self._follows[key] = self.merged("".join(parts)) == parts
+            if len(self.follows) >= REMEMBERED:
+                self.follows.clear()
+            allowed = self.follows[key] = self.merged("".join(parts)) == parts
         return allowed
 
     def unknown_ids(self, character: str) -> list[int]:

@@ -57,7 +57,7 @@ class PieceCounter:
 
     def count_merged(self, text: str) -> int:
         """Pieces of one segment in a byte-pair model, where the first piece that may follow is the only one."""
-        if not self.vocabulary.ids.keys() >= set(text):  # unknown characters stand alone
+        if not self.vocabulary.characters.issuperset(text):  # unknown characters stand alone
             total, known = 0, ""
             for character in text:
                 if character in self.vocabulary.ids:
@@ -66,12 +66,15 @@ class PieceCounter:
                     total += (self.count_merged(known) if known else 0) + len(self.vocabulary.unknown_ids(character))
                     known = ""
             return total + (self.count_merged(known) if known else 0)
-        may_follow = self.vocabulary.may_follow
+        follows, may_follow, size = self.vocabulary.follows, self.vocabulary.may_follow, len(self.vocabulary.texts)
         counts, lasts = [0] * (len(text) + 1), [-1] * (len(text) + 1)
         for end, (piece, length, _) in self.pieces.iter(text):
             end += 1
-            if not counts[end] and may_follow(lasts[end - length], piece):
-                counts[end], lasts[end] = counts[end - length] + 1, piece
+            if not counts[end]:
+                before = lasts[end - length]
+                allowed = follows.get(before * size + piece)
+                if allowed or allowed is None and may_follow(before, piece):
+                    counts[end], lasts[end] = counts[end - length] + 1, piece
         return counts[-1]
 
     def count(self, text: str) -> int:

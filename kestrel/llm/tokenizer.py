@@ -18,19 +18,34 @@ from pyspark.sql import functions as F
 from kestrel.llm.pieces import REMEMBERED, Vocabulary, share_model, shared_vocabulary
 from kestrel.session import ship_package
 
+#: States are remembered by the first characters that lead to them.
+OPENING = 4
+DEPTH = "depth"
+
 
 class Transducer:
-    """The compiled vocabulary. A state is a dict from character to state; at ``None`` it holds the id written there."""
+    """The compiled vocabulary.
+
+    A state is a dict from character to state. At ``None`` it lists the pieces read on the way to it, longest first,
+    as length and id, and at ``DEPTH`` the number of characters read.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.start: dict = {}
-        for piece, i in vocabulary.ids.items():
+        for piece in vocabulary.ids:
             state = self.start
             for character in piece:
                 state = state.setdefault(character, {})
-            state[None] = (i, vocabulary.scores[piece])
+        waiting = [("", self.start, ())]
+        while waiting:
+            read, state, arcs = waiting.pop()
+            if read in vocabulary.ids:
+                arcs = ((len(read), vocabulary.ids[read]), *arcs)
+            waiting += [(read + character, further, arcs) for character, further in state.items()]
+            state[None], state[DEPTH] = arcs, len(read)
         self._known: dict[str, list[int]] = {}
+        self._openings: dict[str, dict] = {}
 
     def shortest_path(self, text: str) -> list[int]:
         """Ids along the best path through the lattice of one segment; of equal paths the one found first."""
@@ -39,56 +54,73 @@ class Transducer:
         origins, lasts = [0] * (n + 1), [-1] * (n + 1)
         totals[0] = 0.0
         for begin in range(n):
-            total, state, known = totals[begin], start, False
-            for end in range(begin + 1, n + 1):
-                state = state.get(text[end - 1])
-                if state is None:
+            total, state = totals[begin], start
+            for character in text[begin:begin + vocabulary.longest]:
+                if character not in state:
                     break
-                arc = state.get(None)
-                if arc is None:
-                    continue
-                known |= end == begin + 1
-                if totals[end] is None or total + arc[1] > totals[end]:
-                    totals[end], origins[end], lasts[end] = total + arc[1], begin, arc[0]
-            if not known and (totals[begin + 1] is None or total + vocabulary.unknown_score > totals[begin + 1]):
-                totals[begin + 1], origins[begin + 1], lasts[begin + 1] = total + vocabulary.unknown_score, begin, -1
+                state = state[character]
+            arcs = [(begin + length, piece, vocabulary.score[piece]) for length, piece in reversed(state[None])]
+            if text[begin] not in vocabulary.ids:
+                arcs.append((begin + 1, -1, vocabulary.unknown_score))
+            for end, piece, score in arcs:
+                if totals[end] is None or total + score > totals[end]:
+                    totals[end], origins[end], lasts[end] = total + score, begin, piece
         path, end = [], n
         while end:
             path += [lasts[end]] if lasts[end] >= 0 else reversed(vocabulary.unknown_ids(text[end - 1]))
             end = origins[end]
         return path[::-1]
 
+    @staticmethod
+    def furthest(state: dict, text: str) -> dict:
+        """The last state on the way along ``text``."""
+        for character in text:
+            further = state.get(character)
+            if further is None:
+                break
+            state = further
+        return state
+
     def only_path(self, text: str) -> list[int]:
         """Ids of one segment in a byte-pair model, where a single path keeps all borders and so is the shortest.
 
         It is found by taking the longest arc allowed and stepping back where none leads on. A position left that
         way is closed for good, so the work stays linear in the length of the text.
         """
-        may_follow, start, n = self.vocabulary.may_follow, self.start, len(text)
-        begin, before, path, closed = 0, -1, [], set()
-        arcs = None  # what is still to try from ``begin``, longest last
+        follows, may_follow, size = self.vocabulary.follows, self.vocabulary.may_follow, len(self.vocabulary.texts)
+        start, openings, n, longest = self.start, self._openings, len(text), self.vocabulary.longest
+        begin, before, unknown = 0, -1, False
+        begins: list[int] = []
+        path: list[int] = []
+        closed: set[int] = set()
         while begin < n:
-            if arcs is None:
-                state, arcs, end = start, [], begin
-                while end < n and (state := state.get(text[end])) is not None:
-                    end += 1
-                    if None in state:
-                        arcs.append((end, state[None][0]))
-                if not arcs or arcs[0][0] > begin + 1:
-                    arcs.insert(0, (begin + 1, -1))
-            while arcs:
-                end, piece = arcs.pop()
-                if end not in closed and (piece < 0 or may_follow(before, piece)):
-                    path.append((begin, before, arcs))
-                    begin, before, arcs = end, piece, None
-                    break
+            opening = text[begin:begin + OPENING]
+            state = openings.get(opening)
+            if state is None:
+                if len(openings) >= REMEMBERED:
+                    openings.clear()
+                state = openings[opening] = self.furthest(start, opening)
+            if state[DEPTH] == OPENING:
+                state = self.furthest(state, text[begin + OPENING:begin + longest])
+            for length, piece in state[None]:
+                if begin + length not in closed:
+                    allowed = follows.get(before * size + piece)
+                    if allowed or allowed is None and may_follow(before, piece):
+                        break
             else:
-                closed.add(begin)
-                begin, before, arcs = path.pop()
-        pieces = [x[1] for x in path[1:]] + [before]
-        if -1 not in pieces:
-            return pieces
-        return [i for (at, _, _), p in zip(path, pieces) for i in ([p] if p >= 0 else self.vocabulary.unknown_ids(text[at]))]
+                if text[begin] in self.vocabulary.ids or begin + 1 in closed:
+                    closed.add(begin)
+                    begin = begins.pop()
+                    path.pop()
+                    before = path[-1] if path else -1
+                    continue
+                length, piece, unknown = 1, -1, True
+            begins.append(begin)
+            path.append(piece)
+            begin, before = begin + length, piece
+        if unknown:
+            return [i for at, p in zip(begins, path) for i in ([p] if p >= 0 else self.vocabulary.unknown_ids(text[at]))]
+        return path
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text."""
