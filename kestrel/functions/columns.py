@@ -31,15 +31,20 @@ def clip(c: Column, lo: float, hi: float) -> Column:
     return F.when(c.isNull(), F.lit(None)).otherwise(F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
 
 
+def trim_space(c: Column) -> Column:
+    """Text without leading and trailing white space of any kind, such as tabs and full-width spaces."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def parse_decimal(c: Column, precision: int = 38, scale: int = 4) -> Column:
     """Trimmed text as a decimal; NULL, empty or unparseable text is 0."""
-    return F.coalesce(F.trim(c).try_cast(f"decimal({precision},{scale})"),
+    return F.coalesce(trim_space(c).try_cast(f"decimal({precision},{scale})"),
                       F.lit(0).cast(f"decimal({precision},{scale})"))
 
 
 def parse_number(c: Column) -> Column:
     """Trimmed text as a double; NULL when it does not parse."""
-    return F.trim(c.cast("string")).try_cast("double")
+    return trim_space(c.cast("string")).try_cast("double")
 
 
 def years_back(d: Column, years: int) -> Column:

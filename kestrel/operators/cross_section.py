@@ -51,7 +51,9 @@ def zscore_clip(factors: DataFrame, limit: float = 3.0) -> DataFrame:
     """
     filled = factors.withColumn("x", F.coalesce(F.col("value"), F.avg("value").over(_day_factor())))
     mean, sd = F.avg("x").over(_day_factor()), F.stddev_pop("x").over(_day_factor())
-    z = F.when(F.col("x").isNull() | sd.isNull() | (sd == 0), F.lit(0.0)).otherwise((F.col("x") - mean) / sd)
+    # Rounding in the filled mean can give equal values a tiny deviation, so equality is tested on the values.
+    flat = F.min("value").over(_day_factor()) == F.max("value").over(_day_factor())
+    z = F.when(F.col("x").isNull() | sd.isNull() | (sd == 0) | flat, F.lit(0.0)).otherwise((F.col("x") - mean) / sd)
     return filled.select("trade_date", "symbol", "factor_id", clip(z, -limit, limit).alias("value"))
 
 

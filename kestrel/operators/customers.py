@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.columns import parse_decimal, parse_number, safe_div
+from kestrel.functions.columns import parse_decimal, parse_number, safe_div, trim_space
 
 # Business descriptions and market rules that make a trade a fund purchase:
 # (business, allowed market ids, market ids above which also count, any market).
@@ -53,7 +53,7 @@ def purchase_filter(trades: DataFrame, as_of) -> DataFrame:
     rows = trades.where((F.col("snapshot_date") > F.date_sub(d, 365)) & (F.col("snapshot_date") <= d))
     rows = rows.withColumns({
         "amount": parse_decimal(F.col("amount")),
-        "_business": F.trim(F.col("business")),
+        "_business": trim_space(F.col("business")),
         "_market": parse_number(F.col("market_id")),
     })
     kept = rows.where(purchase_condition(F.col("_business"), F.col("_market")) & (F.col("amount") > 0))
@@ -65,10 +65,10 @@ def purchase_summary(purchases: DataFrame, funds: DataFrame) -> DataFrame:
     """Amount, shares and count per (customer, fund), for funds in the fund table."""
     per = purchases.groupBy("customer_id", "fund_code").agg(
         F.sum("amount").alias("amount"),
-        F.sum(F.coalesce(F.trim(F.col("shares")).try_cast("decimal(38,4)"), F.lit(0).cast("decimal(38,4)")))
+        F.sum(F.coalesce(trim_space(F.col("shares")).try_cast("decimal(38,4)"), F.lit(0).cast("decimal(38,4)")))
         .alias("shares"),
         F.count("*").alias("purchases"))
-    dims = funds.select("fund_code", "security_id", "company_id", F.trim("category").alias("category"),
+    dims = funds.select("fund_code", "security_id", "company_id", trim_space(F.col("category")).alias("category"),
                         "manager_ids").dropDuplicates(["fund_code"])
     return per.join(dims, "fund_code")
 

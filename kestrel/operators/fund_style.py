@@ -133,9 +133,14 @@ def rolling_style_weights(aligned: DataFrame, codes: Sequence[str], num: int = 4
                       "weight", "r2")
 
 
-def style_status(aligned: DataFrame, num: int) -> DataFrame:
-    """Per fund: its aligned row count and error code (NULL when windows can be fitted)."""
+def style_status(aligned: DataFrame, num: int, funds: DataFrame | None = None) -> DataFrame:
+    """Per fund: its aligned row count and error code (NULL when windows can be fitted).
+
+    ``funds`` lists the funds to report on, so that one without any aligned date gets its error too.
+    """
     counts = aligned.groupBy("fund_id").agg(F.count("*").alias("rows"))
+    if funds is not None:
+        counts = funds.select("fund_id").distinct().join(counts, "fund_id", "left").fillna(0, ["rows"])
     return counts.withColumn("error", F.when(F.col("rows") < MIN_ROWS, TOO_FEW_ROWS)
                              .when(F.col("rows") < num, SHORTER_THAN_WINDOW))
 

@@ -57,7 +57,8 @@ def latest_reports(reports: DataFrame, measures: Sequence[str] = REPORT_MEASURES
     """
     order = ["report_period", "roe", "roa"]
     rest = [m for m in measures if m not in order]
-    picked = latest_by(reports.select("symbol", "ann_date", *order, *rest), ["symbol", "ann_date"], order + rest)
+    announced = reports.where(F.col("ann_date").isNotNull())
+    picked = latest_by(announced.select("symbol", "ann_date", *order, *rest), ["symbol", "ann_date"], order + rest)
     return picked.select("symbol", "ann_date", "report_period", *measures)
 
 

@@ -21,7 +21,7 @@ def fund_style_weights(spark: SparkSession, fund_levels: DataFrame, index_prices
     to ``output`` (error codes for short series). Returns the weights."""
     bench = benchmark_levels(index_prices)
     aligned = fs.aligned_levels(fund_levels, bench, codes)
-    status = fs.style_status(aligned, num)
+    status = fs.style_status(aligned, num, fund_levels)
     weights = fs.style_weights(fund_levels, bench, codes, num)
     out = (output or scratch_path(spark, "fund_style")).rstrip("/")
     weights.write.mode("overwrite").parquet(f"{out}/weights")

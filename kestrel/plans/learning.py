@@ -41,14 +41,15 @@ def sample_split(spark: SparkSession, root: str, seed: int = 42, test_fraction:
 
 def mlp_classify(spark: SparkSession, root: str, hidden: int = 32, seed: int = 42, rounds: int = 30) -> DataFrame:
     """One-hidden-layer softmax classifier (ReLU units) on embedding vectors, trained on a seeded
-    80% split by ``vec_id`` hash; predictions for the test side."""
+    80% split by ``vec_id`` hash; predictions for the test side. Shorter vectors are padded with zeros."""
     e = Tables(spark, root).embeddings.where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
     e = fe.hash_split(e.select("vec_id", "embedding", "label"), "vec_id", seed, 0.2)
     dim = e.select(F.max(F.size("embedding"))).first()[0]
     classes = [r[0] for r in e.select("label").distinct().orderBy("label").collect()]
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1
-    data = e.where(F.size("embedding") == dim).select(
-        "vec_id", "side", F.col("embedding").cast("array<double>").alias("features"), index.cast("int").alias("y"))
+    padded = F.concat(F.col("embedding").cast("array<double>"), F.array_repeat(F.lit(0.0), dim - F.size("embedding")))
+    data = e.select(
+        "vec_id", "side", F.transform(padded, lambda x: F.coalesce(x, F.lit(0.0))).alias("features"), index.cast("int").alias("y"))
     model = cl.fit_mlp(spark, data.where(F.col("side") == "train"), dim, len(classes), hidden, rounds, seed=seed)
     pred = cl.predict_mlp(spark, model, data.where(F.col("side") == "test"), "vec_id")
     labels = F.array(*[F.lit(c) for c in classes])

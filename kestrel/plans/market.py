@@ -19,6 +19,7 @@ from kestrel.operators import factors as fx
 from kestrel.operators import fundamentals as fa
 from kestrel.operators.catalog import FACTOR_IDS, factor_catalog
 from kestrel.operators.panel import latest_by, price_panel, sessions, to_long, to_wide, valuation_panel
+from kestrel.session import scratch_path
 from kestrel.sources import sinks
 from kestrel.sources.tables import Tables
 
@@ -63,7 +64,8 @@ def snapshot_scan(spark: SparkSession, root: str, date=None, measure: str = "pe_
     t = Tables(spark, root)
     if date is None:
         date = session_dates(t)[1]
-    rows = t.valuations.where(F.col("trade_date") == F.lit(date)).select("symbol", "trade_date", "market_value", measure)
+    rows = t.valuations.where(F.col("trade_date") == F.lit(date)).select(
+        *dict.fromkeys(["symbol", "trade_date", "market_value", measure]))
     picked = latest_by(rows, ["symbol", "trade_date"], ["market_value"])
     return picked.select("symbol", F.col(measure).cast("double").alias("value"))
 
@@ -268,15 +270,27 @@ def style_return(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- the daily factor table ------------------------------------------------------------------------------
 
-def factor_table(t: Tables, start, end, lookback: int = 250, kept: list | None = None) -> DataFrame:
+def lookback_start(t: Tables, start, back: int = 250, active: int = 240) -> dt.date:
+    """Where scans must begin for factors from ``start`` on.
+
+    At least ``back`` sessions earlier, and early enough for ``active`` sessions on which some stock traded, with
+    the session before them for the first return.
+    """
+    first = session_dates(t, start, back=back)[0] or start
+    traded = (t.valuations.where((F.col("trade_date") <= F.lit(start)) & (F.col("turn") != 0)).select("trade_date")
+              .join(sessions(t.calendar), "trade_date", "left_semi").distinct().orderBy(F.desc("trade_date")).limit(active))
+    earliest = traded.agg(F.min("trade_date")).first()[0]
+    return min(first, session_dates(t, earliest, back=1)[0]) if earliest else first
+
+
+def factor_table(t: Tables, start, end, kept: list | None = None) -> DataFrame:
     """All 57 factors for the listed stocks on sessions in [start, end], long form.
 
-    Scans start ``lookback`` sessions before ``start`` (enough for the 240-session
-    windows and the 249-session regression); report history is read whole. The
+    Scans start where the longest window does (:func:`lookback_start`); report history is read whole. The
     panels that feed several factor families are persisted; they are appended to
     ``kept`` so the caller can release them once the table is written.
     """
-    first = session_dates(t, start, back=lookback)[0] or start
+    first = lookback_start(t, start)
     # Each panel feeds several factor families: keep them (memory, spilling to disk) for this plan.
     prices = _prices(t, first).persist()
     vals = _valuations(t, first).persist()
@@ -311,8 +325,8 @@ def daily_factor_table(spark: SparkSession, root: str, start=None, end=None, out
     """Daily job: all 57 point-in-time factors for sessions in [start, end] (default: the
     latest session), one row per listed stock and factor id; NULL where undefined.
 
-    With ``output`` the table is written as Parquet partitioned by ``trade_date``,
-    replacing only the sessions computed, so a rerun is idempotent.
+    The table is written under ``output`` (by default a new folder under the checkpoint folder) as Parquet
+    partitioned by ``trade_date``, replacing only the sessions computed, so a rerun is idempotent.
     """
     t = Tables(spark, root)
     if end is None:
@@ -321,12 +335,11 @@ def daily_factor_table(spark: SparkSession, root: str, start=None, end=None, out
         start = end
     kept: list = []
     table = factor_table(t, start, end, kept=kept)
-    if output:
-        sinks.replace_partitions(table, output, ["trade_date"])
-        for df in kept:
-            df.unpersist()
-        table = spark.read.parquet(output).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
-    return table
+    output = output or scratch_path(spark, "daily_factor_table")
+    sinks.replace_partitions(table, output, ["trade_date"])
+    for df in kept:
+        df.unpersist()
+    return spark.read.parquet(output).where(F.col("trade_date").between(F.lit(start), F.lit(end))).select(*table.columns)
 
 
 # ---- DuckDB statements of the same results ---------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import patterns as pt
 from kestrel.operators.panel import latest_by
+from kestrel.session import scratch_path
 from kestrel.sources import sinks
 
 
@@ -33,12 +34,21 @@ def best_shape(prices: DataFrame, templates: DataFrame) -> DataFrame:
 
 def pattern_forecast(spark: SparkSession, prices: DataFrame, calendar: DataFrame, templates: DataFrame,
                      stats: DataFrame, output: str | None = None) -> DataFrame:
-    """Daily job: forecast per stock; with ``output`` the day's rows replace that day's partition."""
+    """Daily job: writes a forecast per stock under ``output`` (by default a new folder under the checkpoint folder),
+    replacing the day's partition, and returns what it wrote."""
     best = pt.best_shape(close_windows(prices), templates)
     forecast = pt.shape_forecast(best, stats, calendar)
-    if output:
-        write_forecasts(spark, forecast, output)
-    return forecast
+    output = output or scratch_path(spark, "pattern_forecast")
+    write_forecasts(spark, forecast, output)
+    days = forecast.select("trade_date").distinct()
+    return spark.read.parquet(output).join(days, "trade_date", "left_semi").select(*forecast.columns)
+
+
+def price_line_parse(spark: SparkSession, lines: DataFrame, output: str | None = None) -> DataFrame:
+    """Parsed price lines; lines without a colon are stored under ``output``/quarantine."""
+    good, bad = pt.parse_price_lines(lines)
+    bad.write.mode("overwrite").parquet(f"{output or scratch_path(spark, 'price_lines')}/quarantine")
+    return good
 
 
 def forecast_lines(lines: DataFrame, calendar: DataFrame, templates: DataFrame, stats: DataFrame,

@@ -54,10 +54,12 @@ def daily_rating(spark: SparkSession, root: str, as_of=None, horizon: int = 2, l
                .select("trade_date", "symbol").distinct())
     wide = wide.join(present, ["trade_date", "symbol"], "left_semi").fillna(0.5, subset=FEATURES)
 
-    prices = t.prices.where(F.col("trade_date") <= F.lit(d)).select("symbol", "trade_date", *PRICE_COLUMNS)
-    returns = fx.forward_return(price_panel(prices, t.calendar), horizon)
     train_last = session_dates(t, d, back=horizon + 1)[0]
-    train_first = session_dates(t, d, back=horizon + labelled)[0]
+    train_first = first
+    # Forward returns look ahead only, so prices before the first labelled session are not read.
+    prices = t.prices.where(F.col("trade_date").between(F.lit(train_first), F.lit(d))).select(
+        "symbol", "trade_date", *PRICE_COLUMNS)
+    returns = fx.forward_return(price_panel(prices, t.calendar), horizon)
     labels = xs.quantile_label(returns.where(F.col("trade_date").between(F.lit(train_first), F.lit(train_last))))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     # The boosted trees revisit their input every round: cut the lineage first.

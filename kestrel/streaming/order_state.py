@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,41 +28,48 @@ from kestrel.operators import orders as od
 from kestrel.session import ship_package
 
 FEED_SCHEMA = "event_id long, received_at timestamp, line string"
-STATE_SCHEMA = "status string, filled_qty long, last_price double, cancelled_qty long, last_seq long"
+STATE_SCHEMA = ("status string, filled_qty long, last_price double, cancelled_qty long, last_seq long, "
+                "trade_status string, trade_event long, other_status string, other_event long")
+#: An order before its first report, in the order of ``STATE_SCHEMA``.
+NO_REPORTS = dict(status=None, filled_qty=0, last_price=0.0, cancelled_qty=0, last_seq=0,
+                  trade_status=None, trade_event=-1, other_status=None, other_event=-1)
 OUTPUT_SCHEMA = ("order_id string, client_id string, status string, filled_qty long, last_price double, "
                  "cancelled_qty long, last_seq long")
 
 
 def apply_reports(state: dict, events: pd.DataFrame) -> dict:
-    """Fold reports (sorted by event id) into one order's state."""
+    """Fold reports into one order's state; the result does not depend on how they are split or ordered.
+
+    The trade with the highest sequence number sets quantities and price. The status is that trade's or that of the
+    latest rejection, whichever has the higher event id.
+    """
     s = dict(state)
-    for e in events.itertuples(index=False):
-        if e.kind == "trade":
-            if pd.notna(e.seq) and e.seq > s["last_seq"]:
-                s.update(filled_qty=None if pd.isna(e.cum_qty) else int(e.cum_qty),
-                         last_price=None if pd.isna(e.last_price) else float(e.last_price),
-                         status=e.status, cancelled_qty=None if pd.isna(e.cancelled_qty) else int(e.cancelled_qty),
-                         last_seq=int(e.seq))
-        elif e.kind == "reject":
-            s["status"] = od.REJECTED
-        elif e.kind == "reject_cancel" and pd.notna(e.cum_qty):
-            if e.cum_qty == e.qty:
-                s["status"] = od.FILLED
-            elif 0 < e.cum_qty < e.qty:
-                s["status"] = od.PARTLY_FILLED
+    trades = events[(events.kind == "trade") & (events.seq > s["last_seq"])]
+    if len(trades):
+        e = trades.sort_values(["seq", "event_id"], ascending=[False, True]).iloc[0]
+        s.update(filled_qty=None if pd.isna(e.cum_qty) else int(e.cum_qty),
+                 last_price=None if pd.isna(e.last_price) else float(e.last_price), trade_status=e.status,
+                 cancelled_qty=None if pd.isna(e.cancelled_qty) else int(e.cancelled_qty),
+                 last_seq=int(e.seq), trade_event=int(e.event_id))
+    cancel = events.kind == "reject_cancel"
+    refused = events.assign(new=None)
+    refused.loc[events.kind == "reject", "new"] = od.REJECTED
+    refused.loc[cancel & (events.cum_qty > 0) & (events.cum_qty < events.qty), "new"] = od.PARTLY_FILLED
+    refused.loc[cancel & (events.cum_qty == events.qty), "new"] = od.FILLED
+    refused = refused[refused.new.notna() & (refused.event_id > s["other_event"])]
+    if len(refused):
+        e = refused.loc[refused.event_id.idxmax()]
+        s.update(other_status=e.new, other_event=int(e.event_id))
+    s["status"] = s["trade_status"] if s["trade_event"] > s["other_event"] else s["other_status"]
     return s
 
 
 def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = pd.concat(list(batches)).sort_values("event_id")
-    if state.exists:
-        status, filled, price, cancelled, seq = state.get
-        current = dict(status=status, filled_qty=filled, last_price=price, cancelled_qty=cancelled, last_seq=seq)
-    else:
-        current = dict(status=None, filled_qty=0, last_price=0.0, cancelled_qty=0, last_seq=0)
-    new = apply_reports(current, events)
-    state.update((new["status"], new["filled_qty"], new["last_price"], new["cancelled_qty"], new["last_seq"]))
-    yield pd.DataFrame([{"order_id": key[0], "client_id": events["client_id"].iloc[0], **new}])
+    events = pd.concat(list(batches), ignore_index=True)
+    new = apply_reports(dict(zip(NO_REPORTS, state.get)) if state.exists else NO_REPORTS, events)
+    state.update(tuple(new[name] for name in NO_REPORTS))
+    shown = {name: new[name] for name in ("status", "filled_qty", "last_price", "cancelled_qty", "last_seq")}
+    yield pd.DataFrame([{"order_id": key[0], "client_id": events["client_id"].iloc[0], **shown}])
 
 
 def _batch_sink(path: str):
@@ -118,7 +126,10 @@ def final_state(spark: SparkSession, out: str, orders: DataFrame) -> DataFrame:
     """Each order's latest state from the per-batch updates; initial state where none."""
     try:
         updates = spark.read.parquet(f"{out}/updates")
-    except Exception:  # no micro-batch has produced updates yet
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No micro-batch has produced updates yet.
         updates = spark.createDataFrame([], OUTPUT_SCHEMA + ", batch_id int")
     latest = updates.groupBy("order_id").agg(F.max_by(F.struct(
         "status", "filled_qty", "last_price", "cancelled_qty", "last_seq"), "batch_id").alias("s"))

@@ -20,7 +20,7 @@ from kestrel.operators import recommend as rc
 from kestrel.operators import text as tx
 from kestrel.operators import ticks as tk
 from kestrel.operators.panel import price_panel
-from kestrel.streaming.order_state import apply_reports
+from kestrel.streaming.order_state import NO_REPORTS, apply_reports
 
 D = dt.date
 
@@ -210,8 +210,7 @@ def test_stale_trade_is_ignored_in_batch_and_stream(spark):
     orders = spark.createDataFrame([("o1", "c1", 500)], "order_id string, client_id string, qty long")
     batch = od.fold_order_state(reports, orders).first()
     assert (batch["filled_qty"], batch["last_seq"], batch["status"]) == (300, 2, "7")
-    stream = apply_reports(dict(status=None, filled_qty=0, last_price=0.0, cancelled_qty=0, last_seq=0),
-                           reports.toPandas())
+    stream = apply_reports(NO_REPORTS, reports.toPandas())
     assert (stream["filled_qty"], stream["last_seq"], stream["status"]) == (300, 2, "7")
 
 
