@@ -121,7 +121,8 @@ def plan_lists(n: int, both: np.ndarray, max_distance: int, pair_cost: float = 1
     spread = np.sqrt(np.maximum(mean * (1 - mean), 1e-12))
     correlation = np.abs(both / max(n, 1) - np.outer(mean, mean)) / np.outer(spread, spread)
     plans = []
-    for m in range(1, max_distance + 2):
+    n = max(n, 1)
+    for m in range(min(2, max_distance + 1), max_distance + 2):  # one part alone would need tens of thousands of lists
         groups = group_bits(correlation, m)
         costs = [{share: list_cost(g, share, n, 2 * mean * (1 - mean), pair_cost) for share in range(-1, max_distance + 1)}
                  for g in groups]
