@@ -73,9 +73,8 @@ def model_path(folder: str | None = None) -> str:
 
 def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Piece ids of every document, with the checksum of the text decoded from them again."""
-    path = model_path(tokenizer_dir)
-    tokens = tokenizer.encode_texts(table(spark, root, "documents").select("doc_id", "text"), path)
-    return tokenizer.decode_tokens(tokens, path).select(
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return tokenizer.round_trip(docs, model_path(tokenizer_dir)).select(
         "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
         F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"))
 

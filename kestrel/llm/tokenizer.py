@@ -8,12 +8,15 @@ of least total weight (sums along a path, the minimum over paths).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from kestrel.llm.pieces import REMEMBERED, Vocabulary, share_model, shared_vocabulary
 from kestrel.session import ship_package
@@ -21,6 +24,8 @@ from kestrel.session import ship_package
 #: States are remembered by the first characters that lead to them.
 OPENING = 4
 DEPTH = "depth"
+#: Rows whose ids a worker holds before it hands them on.
+ROWS_AT_ONCE = 256
 
 
 class Transducer:
@@ -149,17 +154,37 @@ def _transducer(name: str) -> Transducer:
     return Transducer(shared_vocabulary(name))
 
 
-def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``token_ids`` for every row of ``docs``; a NULL or empty text has no tokens."""
+def _encode(docs: DataFrame, model_path: str, id_col: str, text_col: str, decoded: bool) -> DataFrame:
     ship_package(docs.sparkSession)
     name = share_model(docs.sparkSession, model_path)
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(name)
-        return pd.Series([transducer.encode(t or "") for t in texts], dtype="object")
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                doc_ids, texts = batch.slice(at, ROWS_AT_ONCE).columns
+                tokens = [transducer.encode(text.as_py() or "") for text in texts]
+                columns = {"doc_id": doc_ids, "token_ids": pa.array(tokens, pa.list_(pa.int32()))}
+                if decoded:
+                    columns["text"] = pa.array([decode(transducer.vocabulary, ids) for ids in tokens], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    schema = StructType().add(rows.schema["doc_id"]).add("token_ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(encode, schema.add("text", StringType()) if decoded else schema)
+
+
+def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``token_ids`` for every row of ``docs``; a NULL or empty text has no tokens."""
+    return _encode(docs, model_path, id_col, text_col, decoded=False)
+
 
-    return docs.select(F.col(id_col).alias("doc_id"), ids(F.col(text_col)).alias("token_ids"))
+def round_trip(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``encode_texts`` with the ``text`` decoded from the ids again, in one pass over the texts.
+
+    ``decode_tokens`` after ``encode_texts`` gives the same, but Spark may then encode each text twice.
+    """
+    return _encode(docs, model_path, id_col, text_col, decoded=True)
 
 
 def decode_tokens(tokens: DataFrame, model_path: str) -> DataFrame:

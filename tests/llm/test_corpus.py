@@ -185,6 +185,7 @@ def test_tokens_equal_the_tokenizer(docs, texts, model):
     tokens = tokenizer.encode_texts(docs, model)
     for r in tokenizer.decode_tokens(tokens, model).collect():
         assert list(r.token_ids) == known.encode(texts[r.doc_id] or "") and r.text == (texts[r.doc_id] or "")
+    assert tokenizer.round_trip(docs, model).collect() == tokenizer.decode_tokens(tokens, model).collect()
     for r in token_counts.count_tokens(docs, model).collect():
         assert r.n_tokens == len(known.encode(texts[r.doc_id] or ""))
 
