@@ -4,10 +4,9 @@ A window is a stock's newest 20 non-zero closes, oldest first, normalised by
 its mean and range. Similarity is a Euclidean-distance ratio taken on the
 whole window and on shorter recent suffixes (20, 10, 5 and the last 2 points).
 
-The template library is a bounded dimension. Its rows are checked against a
-size limit and then embedded in the plan as one literal array, and every
-window is scored against all templates inside one vectorised expression: no
-join, no shuffle of the windows, and the per-stock best is an ``array_max``.
+Templates are packed into rows of about a thousand. Every window meets every
+pack, scores its templates inside one vectorised expression, and keeps one best
+match per pack; the best of those is the stock's.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 20
-MAX_TEMPLATES = 100_000
+TEMPLATES_PER_PACK = 1_000
 
 
 def scales(n: int = WINDOW) -> list[int]:
@@ -74,11 +73,10 @@ def multiscale_score(a: Column, b: Column, n: int = WINDOW) -> Column:
 
 
 def _scored(windows: DataFrame, templates: DataFrame, n: int) -> DataFrame:
-    lib = template_literal(templates)
     m = len(scales(n))
-    sims = F.transform(lib, lambda t: F.struct(
+    sims = F.transform("_templates", lambda t: F.struct(
         t["shape_no"].alias("shape_no"), F.array(*scale_similarities(F.col("norm"), t["points"], n)).alias("d")))
-    staged = windows.withColumn("_sims", sims)
+    staged = windows.crossJoin(template_packs(templates)).withColumn("_sims", sims).drop("_templates")
 
     def finish(s):
         score, flag = scores_from_similarities(s["d"], m)
@@ -119,14 +117,12 @@ def price_windows(panel: DataFrame, n: int = WINDOW) -> DataFrame:
     return win.where(F.col("_n") == n).drop("_n")
 
 
-def template_literal(templates: DataFrame, limit: int = MAX_TEMPLATES) -> Column:
-    """The template table ``(shape_no, points)`` as one literal array, after a size check."""
-    count = templates.count()
-    if count > limit:
-        raise ValueError(f"{count} templates exceed the in-plan limit of {limit}")
-    rows = templates.select("shape_no", "points").collect()
-    return F.array(*[F.struct(F.lit(int(r["shape_no"])).alias("shape_no"),
-                              F.array(*[F.lit(float(p)) for p in r["points"]]).alias("points")) for r in rows])
+def template_packs(templates: DataFrame, size: int = TEMPLATES_PER_PACK) -> DataFrame:
+    """The template table ``(shape_no, points)`` as rows ``_templates`` of about ``size`` templates each."""
+    packs = templates.count() // size + 1
+    one = F.struct(F.col("shape_no").cast("int").alias("shape_no"), F.col("points").cast("array<double>").alias("points"))
+    return (templates.groupBy(F.pmod(F.xxhash64("shape_no"), F.lit(packs)).alias("_pack"))
+            .agg(F.collect_list(one).alias("_templates")).drop("_pack"))
 
 
 def shape_scores(windows: DataFrame, templates: DataFrame, n: int = WINDOW) -> DataFrame:
@@ -140,7 +136,8 @@ def best_shape(windows: DataFrame, templates: DataFrame, n: int = WINDOW) -> Dat
     scored = _scored(windows, templates, n)
     best = scored.select("symbol", "as_of", "closes",
                          F.array_max(F.filter("_scores", lambda s: s["score"].isNotNull())).alias("b"))
-    return best.where(F.col("b").isNotNull()).select(
+    per_stock = best.where(F.col("b").isNotNull()).groupBy("symbol", "as_of", "closes").agg(F.max("b").alias("b"))
+    return per_stock.select(
         "symbol", "as_of", "closes", "b.shape_no", "b.score", "b.matched")
 
 

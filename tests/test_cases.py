@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -407,3 +408,29 @@ def test_ffm_own_field_scores_as_a_plain_fm(spark):
     fm.p["v"] = np.stack([ffm.p["v"][i, i // 2] for i in range(4)])
     idx, x = np.array([[0, 2], [1, 3]]), np.array([[1.0, 2.0], [0.5, 1.0]])
     assert np.allclose(ffm.logits(idx, x), fm.logits(idx, x))
+
+
+def test_best_shape_over_several_packs_of_templates(spark):
+    closes = [10.0 + (k * 7) % 5 + k / 10 for k in range(20)]
+    panel = spark.createDataFrame([("A", dt.date(2024, 1, 1) + dt.timedelta(k), c) for k, c in enumerate(closes)],
+                                  "symbol string, trade_date date, close double")
+    windows = pt.price_windows(panel)
+    shape = windows.first()["norm"]
+    rng = random.Random(5)
+    rows = [(i, [rng.uniform(-1, 1) for _ in shape]) for i in range(2500)]
+    rows[1234] = (1234, shape)
+    templates = spark.createDataFrame(rows, "shape_no int, points array<double>")
+    assert pt.template_packs(templates).count() == 3
+    best = pt.best_shape(windows, templates).collect()
+    assert [(r["symbol"], r["shape_no"]) for r in best] == [("A", 1234)]
+    assert pt.shape_scores(windows, templates).count() == 2500
+
+
+def test_categories_are_numbered_in_a_table_and_unlisted_values_share_a_slot(spark):
+    values = [f"v{i:04}" for i in range(1500)]
+    known = fe.fit_categories(spark.createDataFrame([(v, None) for v in values], "c string, d string"), ["c", "d"])
+    assert known.sizes == {"c": 1501, "d": 1} and known.others == {"c": 0, "d": 0}
+    rows = spark.createDataFrame([(1, " v0007", "0"), (2, "new", "new"), (3, "v1499", "0")], "id int, c string, d string")
+    got = fe.index_value_encode(rows.withColumn("c", fe.clean_text(F.col("c"))), ["id"],
+                                      [("d", "category"), ("c", "category")], known, {}, {})
+    assert {r["id"]: r["indexes"] for r in got.collect()} == {1: [0, 9], 2: [0, 1], 3: [0, 1501]}
