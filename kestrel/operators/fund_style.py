@@ -163,3 +163,25 @@ def style_json(weights: DataFrame, status: DataFrame) -> DataFrame:
     return docs.select("fund_id", F.when(F.col("error").isNotNull(),
                                          F.to_json(F.struct(F.col("error").alias("error"))))
                        .otherwise(F.to_json(F.col("doc"))).alias("json"))
+
+
+def style_documents(weights: DataFrame, status: DataFrame) -> DataFrame:
+    """Per fund its error code, number of windows and a JSON document named after it.
+
+    The document is ``{fund: {date: {index: weight}}}`` with every index of each window, or
+    ``{fund: {"ERROR": code}}`` for a series that is too short.
+    """
+    per_date = weights.groupBy("fund_id", "end_date").agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("index_code", "weight")))).alias("m"))
+    by_date = F.sort_array(F.collect_list(F.struct(F.date_format("end_date", "yyyy-MM-dd").alias("day"),
+                                                   F.to_json("m").alias("json"))))
+    dated = F.transform(by_date, lambda d: F.concat(F.lit('"'), d["day"], F.lit('":'), d["json"]))
+    fitted = per_date.groupBy("fund_id").agg(F.count("*").alias("windows"), F.array_join(dated, ",").alias("dated"))
+    code = F.col("error").cast("string")
+    body = F.when(code.isNotNull(), F.to_json(F.create_map(F.lit("ERROR"), code))).otherwise(
+        F.concat(F.lit("{"), F.coalesce("dated", F.lit("")), F.lit("}")))
+    # The fund's name quoted as JSON text.
+    name = F.regexp_extract(F.to_json(F.create_map("fund_id", F.lit(0))), r"(?s)^\{(.*):0\}$", 1)
+    return status.join(fitted, "fund_id", "left").select(
+        "fund_id", code.alias("error"), F.when(code.isNull(), F.coalesce("windows", F.lit(0))).otherwise(0)
+        .cast("long").alias("windows"), F.concat(F.lit("{"), name, F.lit(":"), body, F.lit("}")).alias("document"))

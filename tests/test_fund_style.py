@@ -74,3 +74,19 @@ def test_short_series_get_error_codes_in_the_documents(spark):
     assert docs["SHORT"] == {"error": fs.TOO_FEW_ROWS} and docs["MID"] == {"error": fs.SHORTER_THAN_WINDOW}
     first = sorted(docs["F1"])[0]
     assert set(docs["F1"][first]) == set(CODES)
+
+
+def test_each_fund_exports_one_document_that_tracks_it(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    rows = plan.style_json_export(spark, root, output=f"{tmp_path}/documents").collect()
+    funds = spark.read.parquet(f"{root}/fund_navs.parquet").where("product_id IS NOT NULL").select("product_id").distinct()
+    assert sorted(r["product_id"] for r in rows) == sorted(r[0] for r in funds.collect())
+    assert any(r["error"] is None for r in rows)
+    for row in rows:
+        (name, found), = json.loads(row["document"]).items()
+        assert name == row["product_id"]
+        if row["error"]:
+            assert found == {"ERROR": row["error"]} and row["windows"] == 0
+        else:
+            assert len(found) == row["windows"] > 0
+            assert all(abs(sum(w.values()) - 1) < 1e-3 and len(w) == 3 for w in found.values())
