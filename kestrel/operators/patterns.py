@@ -1,7 +1,7 @@
 """Price patterns: match each stock's recent closes to stored shape templates.
 
-A window is a stock's newest 20 non-zero closes, oldest first, normalised by
-its mean and range. Similarity is a Euclidean-distance ratio taken on the
+A window is a stock's newest 20 non-zero closes, oldest first, as relative
+deviations from its mean. Similarity is a Euclidean-distance ratio taken on the
 whole window and on shorter recent suffixes (20, 10, 5 and the last 2 points).
 
 Templates are packed into rows of about a thousand. Every window meets every
@@ -34,11 +34,10 @@ def _sum(arr: Column) -> Column:
 
 
 def normalize(x: Column) -> Column:
-    """``(x - mean) / mean / (max - min)``; a zero mean skips that division, a zero range gives zeros."""
+    """``(x - mean) / mean``; a zero mean skips the division. Equal values give exact zeros."""
     mean = _sum(x) / F.size(x)
-    rng = F.array_max(x) - F.array_min(x)
     centred = F.transform(x, lambda v: F.when(mean == 0, v - mean).otherwise((v - mean) / mean))
-    return F.when(rng == 0, F.transform(x, lambda v: F.lit(0.0))).otherwise(F.transform(centred, lambda v: v / rng))
+    return F.when(F.array_max(x) == F.array_min(x), F.transform(x, lambda v: F.lit(0.0))).otherwise(centred)
 
 
 def od_similarity(a: Column, b: Column) -> Column:
@@ -76,7 +75,7 @@ def _scored(windows: DataFrame, templates: DataFrame, n: int) -> DataFrame:
     m = len(scales(n))
     sims = F.transform("_templates", lambda t: F.struct(
         t["shape_no"].alias("shape_no"), F.array(*scale_similarities(F.col("norm"), t["points"], n)).alias("d")))
-    staged = windows.crossJoin(template_packs(templates)).withColumn("_sims", sims).drop("_templates")
+    staged = windows.crossJoin(template_packs(templates, n)).withColumn("_sims", sims).drop("_templates")
 
     def finish(s):
         score, flag = scores_from_similarities(s["d"], m)
@@ -92,11 +91,10 @@ def _window_agg(n: int, order: str, value: str) -> list[Column]:
     expressions, which reference the result many times.
     """
     pts = F.sort_array(F.collect_list(F.struct(order, value)))
-    mean, rng = F.avg(value), F.max(value) - F.min(value)
+    mean = F.avg(value)
     closes = F.transform(pts, lambda s: s[value])
     centred = F.transform(pts, lambda s: F.when(mean == 0, s[value] - mean).otherwise((s[value] - mean) / mean))
-    norm = F.when(rng == 0, F.transform(pts, lambda s: F.lit(0.0))).otherwise(
-        F.transform(centred, lambda v: v / rng))
+    norm = F.when(F.max(value) == F.min(value), F.transform(pts, lambda s: F.lit(0.0))).otherwise(centred)
     return [closes.alias("closes"), norm.alias("norm"), F.count("*").alias("_n")]
 
 
@@ -117,11 +115,15 @@ def price_windows(panel: DataFrame, n: int = WINDOW) -> DataFrame:
     return win.where(F.col("_n") == n).drop("_n")
 
 
-def template_packs(templates: DataFrame, size: int = TEMPLATES_PER_PACK) -> DataFrame:
-    """The template table ``(shape_no, points)`` as rows ``_templates`` of about ``size`` templates each."""
-    packs = templates.count() // size + 1
-    one = F.struct(F.col("shape_no").cast("int").alias("shape_no"), F.col("points").cast("array<double>").alias("points"))
-    return (templates.groupBy(F.pmod(F.xxhash64("shape_no"), F.lit(packs)).alias("_pack"))
+def template_packs(templates: DataFrame, n: int = WINDOW, size: int = TEMPLATES_PER_PACK) -> DataFrame:
+    """The template table ``(shape_no, points)`` as rows ``_templates`` of about ``size`` templates each.
+
+    Templates without exactly ``n`` points, none of them NULL, drop.
+    """
+    whole = templates.where((F.size("points") == n) & ~F.exists("points", lambda v: v.isNull()))
+    packs = whole.count() // size + 1
+    one = F.struct(F.col("shape_no").cast("bigint").alias("shape_no"), F.col("points").cast("array<double>").alias("points"))
+    return (whole.groupBy(F.pmod(F.xxhash64("shape_no"), F.lit(packs)).alias("_pack"))
             .agg(F.collect_list(one).alias("_templates")).drop("_pack"))
 
 
@@ -138,7 +140,7 @@ def best_shape(windows: DataFrame, templates: DataFrame, n: int = WINDOW) -> Dat
                          F.array_max(F.filter("_scores", lambda s: s["score"].isNotNull())).alias("b"))
     per_stock = best.where(F.col("b").isNotNull()).groupBy("symbol", "as_of", "closes").agg(F.max("b").alias("b"))
     return per_stock.select(
-        "symbol", "as_of", "closes", "b.shape_no", "b.score", "b.matched")
+        "symbol", "as_of", "closes", F.col("b.shape_no").cast("int").alias("shape_no"), "b.score", "b.matched")
 
 
 def shape_forecast(best: DataFrame, stats: DataFrame, calendar: DataFrame, horizon: int = 5) -> DataFrame:

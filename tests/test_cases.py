@@ -146,9 +146,9 @@ def test_shape_normalize_and_similarity(spark):
         pt.od_similarity(F.col("c"), F.transform("c", lambda v: -v)).alias("opposite"),
         pt.od_similarity(F.col("c"), F.transform("c", lambda v: 2 * v)).alias("double"),
         pt.od_similarity(F.array(F.lit(0.0)), F.array(F.lit(0.0))).alias("zeros")).first()
-    # (x - mean) / mean, then divided by the window's range: 1, 2, 3 has mean 2 and range 2.
-    assert [round(v, 12) for v in row["na"]] == [-0.25, 0.0, 0.25]
-    assert [round(v, 12) for v in row["nb"]] == [-0.025, 0.0, 0.025]
+    # (x - mean) / mean does not depend on the price level.
+    assert [round(v, 12) for v in row["na"]] == [-0.5, 0.0, 0.5]
+    assert [round(v, 12) for v in row["nb"]] == [-0.5, 0.0, 0.5]
     assert row["same"] == pytest.approx(1.0) and row["opposite"] == pytest.approx(0.0)
     assert row["double"] == pytest.approx(2 / 3) and row["zeros"] is None
 
