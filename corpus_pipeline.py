@@ -14,6 +14,17 @@ from kestrel.session import checkpoint_dir, scratch_path
 from kestrel.sources.tables import table
 
 
+#: Numbers the rows of a stage, since identifiers may be repeated.
+ROW = "document_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that every later read sees the same numbers."""
+    path = scratch_path(spark, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and the rules learned from the quality labels."""
     checkpoint_dir(spark)
@@ -24,9 +35,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of those with the same text but for white space."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One row of those with the same text but for white space."""
+    rows = numbered(spark, docs)
+    kept = exact_dedup.exact_duplicates(rows).where("kept").select("doc_id", "text_sha256").distinct()
+    # Repeated rows of a document share its verdict; the longest of them stays.
+    longest = F.max(F.struct("n_chars", (-F.col(f"doc_id.{ROW}")).alias("row")))
+    firsts = (exact_dedup.digests(rows.withColumn("ids", F.struct("doc_id", ROW)), "ids")
+              .groupBy("doc_id.doc_id", "text_sha256").agg(longest.alias("first")))
+    same = F.col("f.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("f.text_sha256") == F.col("k.text_sha256"))
+    stay = firsts.alias("f").join(kept.alias("k"), same, "left_semi").select((-F.col("first.row")).alias(ROW))
+    return rows.join(stay, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,9 +55,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.mix_sources(docs, queries.MIX_WEIGHTS, queries.MAX_PASSES).where("copies > 0")
-    rows = docs.select(F.col("doc_id").alias("mixed_id"), F.struct(*docs.columns).alias("document"))
-    return (rows.join(copies.select(F.col("doc_id").alias("mixed_id"), "copies"), "mixed_id")
+    rows = numbered(spark, docs)
+    copies = mixing.mix_sources(rows, queries.MIX_WEIGHTS, queries.MAX_PASSES, carry=[ROW]).where("copies > 0")
+    return (rows.select(ROW, F.struct(*docs.columns).alias("document")).join(copies.select(ROW, "copies"), ROW)
             .select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*"))
 
 

@@ -41,18 +41,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_passes: int)
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], max_passes: int = 3, seed: int = 0,
                 quality: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", carry: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document: one row for each row of ``docs``.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words, copies
-    counted). ``quality`` is a positive weight that makes a document likelier in the partial pass; 1 without it.
+    counted), then the columns of ``docs`` named in ``carry``. ``quality`` is a positive weight that makes a document likelier in the partial pass; 1 without it.
     Where a target ends inside a document, the document is taken if at least half of it fits. Reruns give the
     same mix. NULL and blank texts have size 0 and are taken in whole passes only.
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                        F.size(words(F.col(text_col))).cast("long").alias("size"),
-                       (F.lit(1.0) if quality is None else quality.cast("double")).alias("quality"))
+                       (F.lit(1.0) if quality is None else quality.cast("double")).alias("quality"), *carry)
     drawn = uniform(F.lit(seed), "doc_id", "source", "size")
     rows = rows.withColumn("key", -F.log1p(-drawn) / F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-9))).checkpoint()
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -65,4 +65,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], max_passes: int = 3,
     return (ranked.alias("r").join(F.broadcast(targets).alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
             .select("r.*", "t.source_size", "t.target").withColumn("passes", passes)
             .withColumn("copies", (F.col("passes") + partial.cast("int")).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+                    *carry))
