@@ -54,9 +54,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it, cleaner documents more often."""
     rows = numbered(spark, docs)
-    copies = mixing.mix_sources(rows, queries.MIX_WEIGHTS, queries.MAX_PASSES, carry=[ROW]).where("copies > 0")
+    copies = mixing.mix_sources(rows, queries.MIX_WEIGHTS, queries.MAX_PASSES, carry=[ROW],
+                                quality=quality_rules.quality_weight(F.col("text"))).where("copies > 0")
     return (rows.select(ROW, F.struct(*docs.columns).alias("document")).join(copies.select(ROW, "copies"), ROW)
             .select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*"))
 

@@ -82,6 +82,12 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ).select(id_col, "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words", "n_marks", "n_capitals")
 
 
+def quality_weight(text: Column) -> Column:
+    """How likely a text should be drawn, above 0 and at most 1: words outside repeated windows to words and symbols."""
+    symbols = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SYMBOLS))
+    return let(words(text), lambda w: (1 + F.size(w) - repeated_window_words(w)) / (1 + F.size(w) + symbols))
+
+
 def base_failed() -> Column:
     """Under 50 words, or over half of the words in repeated windows."""
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

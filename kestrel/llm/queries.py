@@ -55,9 +55,9 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix of the sources by weight takes."""
+    """How many words of each document a mix of the sources by weight takes, cleaner documents more often."""
     docs = table(spark, root, "documents").select("doc_id", "source", "text")
-    return mixing.mix_sources(docs, MIX_WEIGHTS, MAX_PASSES).select(
+    return mixing.mix_sources(docs, MIX_WEIGHTS, MAX_PASSES, quality=quality_rules.quality_weight(F.col("text"))).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from kestrel.llm import queries
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -40,3 +41,13 @@ def test_one_identifier_with_two_texts(spark):
 def test_the_mix_takes_equal_rows_one_by_one(spark):
     docs = spark.createDataFrame([(0, "a b c", "s")] * 20, SCHEMA)
     assert corpus_pipeline.mix(spark, docs, "").count() == 20
+
+
+def test_clean_documents_are_mixed_in_more_often(spark, folder):
+    # Made-up texts: every second document is full of symbols. Source c is taken for 3/8 of a pass.
+    rows = [(k, text(k, 20) if k % 2 else text(k, 20).replace(" ", "#|$ "), "abc"[k % 3]) for k in range(1200)]
+    root = folder(rows)
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for taken in (queries.mixed_documents(spark, root).where("copies > 0"), corpus_pipeline.mix(spark, docs, root)):
+        found = [r.doc_id % 2 for r in taken.where("source = 'c'").select("doc_id").collect()]
+        assert len(found) == 150 and found.count(1) > 2 * found.count(0)
