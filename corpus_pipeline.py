@@ -14,7 +14,7 @@ from kestrel.session import checkpoint_dir, scratch_path
 from kestrel.sources.tables import table
 
 
-#: Numbers the rows of a stage, since identifiers may be repeated.
+#: Numbers the rows of a stage, since identifiers may be repeated or NULL.
 ROW = "document_row"
 
 
@@ -28,10 +28,12 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the base rules and the rules learned from the quality labels."""
     checkpoint_dir(spark)
-    statistics = quality_rules.text_statistics(docs).checkpoint()
+    rows = numbered(spark, docs)
+    counts = quality_rules.text_statistics(rows.withColumn("ids", F.struct("doc_id", ROW)), "ids")
+    statistics = counts.select("ids.*", "*").drop("ids").checkpoint()
     rules = quality_rules.learn_decision_list(statistics, table(spark, sf_dir, "labels").select("doc_id", "quality"))
     kept = quality_rules.judge_quality(statistics, rules).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +50,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DISTANCE)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest identifier of each group of near duplicates; those without one come last."""
+    rows = numbered(spark, docs)
+    groups = simhash.near_duplicates(rows, queries.SHINGLE_WORDS, queries.MAX_DISTANCE, id_col=ROW)
+    ids = rows.select(ROW, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("ids"))
+    firsts = (groups.select(F.col("doc_id").alias(ROW), "component_id").join(ids, ROW)
+              .groupBy("component_id").agg(F.min("ids").alias("first")).select(f"first.{ROW}"))
+    return rows.join(firsts, ROW, "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -52,9 +52,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], max_passes: int = 3,
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                        F.size(words(F.col(text_col))).cast("long").alias("size"),
-                       (F.lit(1.0) if quality is None else quality.cast("double")).alias("quality"), *carry)
-    drawn = uniform(F.lit(seed), "doc_id", "source", "size")
-    rows = rows.withColumn("key", -F.log1p(-drawn) / F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-9))).checkpoint()
+                       (F.lit(1.0) if quality is None else quality.cast("double")).alias("quality"),
+                       uniform(F.lit(seed), id_col, source_col, text_col).alias("drawn"), *carry)
+    rows = rows.withColumn("key", -F.log1p(-F.col("drawn")) / F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-9))).checkpoint()
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_passes)
     along = 1 - F.exp(-F.col("key"))  # rises with the key, from 0 to 1

@@ -51,3 +51,17 @@ def test_clean_documents_are_mixed_in_more_often(spark, folder):
     for taken in (queries.mixed_documents(spark, root).where("copies > 0"), corpus_pipeline.mix(spark, docs, root)):
         found = [r.doc_id % 2 for r in taken.where("source = 'c'").select("doc_id").collect()]
         assert len(found) == 150 and found.count(1) > 2 * found.count(0)
+
+
+def test_documents_without_an_identifier_stay(spark, folder):
+    rows = [(k if k % 2 else None, text(k), "s") for k in range(8)]
+    root = folder(rows + rows[:1] * 3)
+    got = corpus_pipeline.run(spark, root).collect()
+    assert sorted(r.doc_id or 0 for r in got) == [0, 0, 0, 0, 1, 3, 5, 7]
+    assert len({tuple(r.token_ids) for r in got}) == 8
+
+
+def test_documents_without_an_identifier_are_drawn_apart(spark):
+    docs = spark.createDataFrame([(None, text(k, 10), "abc"[k % 3]) for k in range(90)], SCHEMA)
+    taken = [sorted(r.text for r in corpus_pipeline.mix(spark, d, "").collect()) for d in (docs, docs.repartition(5, "text"))]
+    assert taken[0] == taken[1]
