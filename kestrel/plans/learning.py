@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import classifier as cl
@@ -39,11 +39,21 @@ def sample_split(spark: SparkSession, root: str, seed: int = 42, test_fraction:
     return split.select("o_orderkey", "side")
 
 
+def planted_class(vector: Column) -> Column:
+    """Position (0 to 3) of the greatest of the first four elements, the lowest on ties; missing and NULL ones count as 0."""
+    first = F.array(*[F.coalesce(F.get(vector, F.lit(k)).cast("double"), F.lit(0.0)) for k in range(4)])
+    return F.array_position(first, F.array_max(first)) - 1
+
+
 def mlp_classify(spark: SparkSession, root: str, hidden: int = 32, seed: int = 42, rounds: int = 30) -> DataFrame:
     """One-hidden-layer softmax classifier (ReLU units) on embedding vectors, trained on a seeded
-    80% split by ``vec_id`` hash; predictions for the test side. Shorter vectors are padded with zeros."""
+    80% split by ``vec_id`` hash; predictions for the test side. Shorter vectors are padded with zeros.
+
+    The class of a labelled vector is the position, from 0, of the greatest of its first four elements, the lowest on ties.
+    """
     e = Tables(spark, root).embeddings.where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
-    e = fe.hash_split(e.select("vec_id", "embedding", "label"), "vec_id", seed, 0.2)
+    e = e.select("vec_id", "embedding", planted_class(F.col("embedding")).alias("label"))
+    e = fe.hash_split(e, "vec_id", seed, 0.2)
     dim = e.select(F.max(F.size("embedding"))).first()[0]
     classes = [r[0] for r in e.select("label").distinct().orderBy("label").collect()]
     index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1

@@ -13,7 +13,7 @@ from kestrel.operators import features as fe
 from kestrel.operators import patterns as pt
 from kestrel.operators import recommend as rc
 from kestrel.operators import ticks as tk
-from kestrel.plans import corpus, patterns, trading
+from kestrel.plans import corpus, learning, patterns, trading
 
 
 def python_corpus(docs):
@@ -206,6 +206,24 @@ def test_mlp_learns_planted_classes(spark):
     assert acc > majority + 0.3
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_vectors_are_classed_by_their_first_elements(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where("label is not null and embedding is not null").collect()
+    first = {r.vec_id: [v or 0.0 for v in [*r.embedding, 0, 0, 0, 0][:4]] for r in rows}
+    classes = {k: v.index(max(v)) for k, v in first.items()}
+    got = {r.vec_id: r.predicted for r in learning.mlp_classify(spark, root).collect()}
+    held_out = [classes[k] for k in got]
+    assert set(got.values()) <= set(classes.values())
+    assert np.mean([classes[k] == p for k, p in got.items()]) > np.bincount(held_out).max() / len(got)
+
+
+def test_planted_class_of_odd_vectors(spark):
+    vectors = [[1.0, 3.0, 3.0, 2.0, 9.0], [-1.0, None, -2.0, -3.0], [-1.0], [], [-4.0, -3.0, -2.0, -1.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "k int, v array<double>")
+    assert [r[0] for r in df.orderBy("k").select(learning.planted_class(F.col("v"))).collect()] == [1, 1, 1, 0, 3]
+
+
 @pytest.mark.parametrize("optimizer, lr", [("adagrad", 0.1), ("sgd", 0.5), ("momentum", 0.05)])
 def test_other_optimizers_learn_a_planted_rule(spark, optimizer, lr):
     rng = np.random.default_rng(2)
