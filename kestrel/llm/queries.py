@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (chat, exact_dedup, mixing, quality_rules, sharding, simhash, token_counts, tokenizer, toxicity,
-                         url_filter)
+from kestrel.llm import (chat, exact_dedup, filter_audit, mixing, quality_rules, sharding, simhash, token_counts,
+                         tokenizer, toxicity, url_filter)
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import table
 
@@ -90,3 +90,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     labels = table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     chain = toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
     return toxicity.score_documents(docs, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in each of their 120 orders, for each language."""
+    labels = table(spark, root, "labels").select(
+        "doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    docs = table(spark, root, "documents").select("doc_id", "lang", "text")
+    cells = filter_audit.outcome_counts(docs, filter_audit.text_failures(F.col("text")), labels,
+                                        F.coalesce("lang", F.lit("")))
+    return filter_audit.audit_filters(cells, "ABCDE")
