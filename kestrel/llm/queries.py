@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (chat, exact_dedup, filter_audit, mixing, quality_rules, sharding, simhash, token_counts,
-                         tokenizer, toxicity, url_filter)
+from kestrel.llm import (chat, exact_dedup, filter_audit, lexical_index, lexical_search, mixing, quality_rules, sharding,
+                         simhash, token_counts, tokenizer, toxicity, url_filter)
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import table
 
@@ -100,3 +100,9 @@ def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     cells = filter_audit.outcome_counts(docs, filter_audit.text_failures(F.col("text")), labels,
                                         F.coalesce("lang", F.lit("")))
     return filter_audit.audit_filters(cells, "ABCDE")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    index = lexical_index.build_index(table(spark, root, "documents").select("doc_id", "text"))
+    return lexical_search.search(index, table(spark, root, "benchmark").select("item_id", "text"))
