@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from kestrel.llm import (chat, exact_dedup, filter_audit, lexical_index, lexical_search, mixing, quality_rules, sharding,
                          simhash, token_counts, tokenizer, toxicity, url_filter)
+from kestrel.llm import personal_data as pii
 from kestrel.session import checkpoint_dir
 from kestrel.sources.tables import table
 
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
 MIX_WEIGHTS, MAX_PASSES = (5, 2, 1), 3
 N_SHARDS = 8
+#: Share of what there is to know about a person's data from which a word that tells it is hidden.
+LEAST_DISCLOSURE = 0.9
 #: Host, path and verdict of each URL rule.
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -106,3 +109,21 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that rank highest for the text of each benchmark item."""
     index = lexical_index.build_index(table(spark, root, "documents").select("doc_id", "text"))
     return lexical_search.search(index, table(spark, root, "benchmark").select("item_id", "text"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data or, beside it, words that give it away."""
+    checkpoint_dir(spark)
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs)
+    added = pii.revealing_spans(found, pii.revealing_terms(docs, found, LEAST_DISCLOSURE))
+    kinds = F.array(*[F.lit(k) for k in [*pii.KINDS, "term"]])
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind_no"]), s["start"], s["end"])), ",")
+    plain = F.transform(F.coalesce("spans", F.array()), lambda s: F.struct(s["start"].alias("start"), s["kind_no"].alias("kind_no"), s["end"].alias("end")))
+    extra = F.transform("added", lambda s: F.struct(s["start"].alias("start"), F.lit(len(pii.KINDS)).alias("kind_no"), s["end"].alias("end")))
+    counts = [F.size(F.filter("base", lambda s: s["kind_no"] == n)).cast("long").alias(f"n_{kind}") for n, kind in enumerate(pii.KINDS)]
+    return (found.select("row", "doc_id", plain.alias("base")).join(added, "row", "left")
+            .select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                    listed(F.when(F.col("added").isNull(), F.col("base")).otherwise(
+                        F.sort_array(F.concat("base", extra)))).alias("spans")))
