@@ -21,7 +21,7 @@ from kestrel.session import scratch_path, ship_package
 
 BLOCK = 128
 #: Text in one segment, unless a single document has more.
-SEGMENT_BYTES = 32 << 20
+SEGMENT_BYTES = 8 << 20
 #: Stands for a missing identifier, which sorts last.
 NO_ID = (1 << 63) - 1
 
@@ -49,8 +49,10 @@ def terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All terms of the texts in order, and the position of the text that each comes from."""
     texts = pc.fill_null(texts, "").cast(pa.string())
     _, offsets, data = texts.buffers()
-    folded = pa.py_buffer(data.to_pybytes().translate(_FOLD) if data else b"")
-    parts = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, folded], offset=texts.offset))
+    places = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    folded = data[int(places[0]):int(places[-1])].to_pybytes().translate(_FOLD) if places[-1] > places[0] else b""
+    parts = pc.ascii_split_whitespace(pa.Array.from_buffers(
+        pa.string(), len(texts), [None, pa.py_buffer(places - places[0]), pa.py_buffer(folded)]))
     terms, owners = parts.flatten(), pc.list_parent_indices(parts)
     filled = pc.greater(pc.binary_length(terms), 0)
     return terms.filter(filled), owners.filter(filled).to_numpy().astype(np.int64)

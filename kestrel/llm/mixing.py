@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.ordering import running_total, uniform
+from kestrel.llm.ordering import running_total, scale_buckets, uniform
 from kestrel.llm.text import words
-from kestrel.session import checkpoint_dir
+from kestrel.session import checkpoint_dir, scratch_path
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_passes: int) -> DataFrame:
@@ -39,31 +39,68 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_passes: int)
             .select("source", "source_size", F.least("limit", F.col("level") * F.col("weight")).alias("target")))
 
 
+def draw(seed: int, quality: Column | None, id_col: str, text_col: str, source_col: str) -> Column:
+    """The exponential key of a document, repeatable and likely to be smaller the greater its quality weight."""
+    weight = F.lit(1.0) if quality is None else F.greatest(F.coalesce(quality.cast("double"), F.lit(1.0)), F.lit(1e-9))
+    return -F.log1p(-uniform(F.lit(seed), id_col, source_col, text_col)) / weight
+
+
+def ranked_documents(docs: DataFrame, weights: Sequence[float], max_passes: int, seed: int, quality: Column | None,
+                     id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """One row for each row of ``docs`` with its ``place`` in the order of its source, ``passes`` and whether it is in the ``partial`` one."""
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+                       F.size(words(F.col(text_col))).cast("long").alias("size"),
+                       draw(seed, quality, id_col, text_col, source_col).alias("key")).checkpoint()
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # A stored table has a known size: Spark sends it to every task if it is small, and shuffles it if not.
+    path = scratch_path(spark, "targets")
+    source_targets(sizes, weights, max_passes).write.parquet(path)
+    place = F.struct("key", "doc_id", "size")
+    ranked = running_total(rows, ["source"], scale_buckets(F.col("key")), [place], F.col("size"), "before")
+    passes = F.floor(F.coalesce(F.try_divide(F.col("target"), F.col("source_size").cast("double")), F.lit(0.0))).cast("int")
+    rest = F.col("target") - F.col("passes") * F.col("source_size")
+    return (ranked.alias("r").join(spark.read.parquet(path).alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
+            .select("r.*", "t.source_size", "t.target").withColumn("passes", passes).withColumn("place", place)
+            .withColumn("partial", (F.col("size") > 0) & (F.col("before") + F.col("size") / 2 <= rest)))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float], max_passes: int = 3, seed: int = 0,
                 quality: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", carry: Sequence[str] = ()) -> DataFrame:
+                source_col: str = "source") -> DataFrame:
     """How often the mix takes each document: one row for each row of ``docs``.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words, copies
-    counted), then the columns of ``docs`` named in ``carry``. ``quality`` is a positive weight that makes a document likelier in the partial pass; 1 without it.
+    counted). ``quality`` is a positive weight that makes a document likelier in the partial pass; 1 without it.
     Where a target ends inside a document, the document is taken if at least half of it fits. Reruns give the
     same mix. NULL and blank texts have size 0 and are taken in whole passes only.
     """
-    checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                       F.size(words(F.col(text_col))).cast("long").alias("size"),
-                       (F.lit(1.0) if quality is None else quality.cast("double")).alias("quality"),
-                       uniform(F.lit(seed), id_col, source_col, text_col).alias("drawn"), *carry)
-    rows = rows.withColumn("key", -F.log1p(-F.col("drawn")) / F.greatest(F.coalesce("quality", F.lit(1.0)), F.lit(1e-9))).checkpoint()
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, max_passes)
-    along = 1 - F.exp(-F.col("key"))  # rises with the key, from 0 to 1
-    ranked = running_total(rows, ["source"], along, [F.col("key"), F.col("doc_id"), F.col("size")], F.col("size"), "before")
-    passes = F.floor(F.coalesce(F.try_divide(F.col("target"), F.col("source_size").cast("double")), F.lit(0.0)))
-    rest = F.col("target") - F.col("passes") * F.col("source_size")
-    partial = (F.col("size") > 0) & (F.col("before") + F.col("size") / 2 <= rest)
-    return (ranked.alias("r").join(F.broadcast(targets).alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
-            .select("r.*", "t.source_size", "t.target").withColumn("passes", passes)
-            .withColumn("copies", (F.col("passes") + partial.cast("int")).cast("int"))
-            .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
-                    *carry))
+    ranked = ranked_documents(docs, weights, max_passes, seed, quality, id_col, text_col, source_col)
+    return ranked.withColumn("copies", F.col("passes") + F.col("partial").cast("int")).select(
+        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def mixed(docs: DataFrame, weights: Sequence[float], max_passes: int = 3, seed: int = 0, quality: Column | None = None,
+          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it.
+
+    The partial pass takes the rows up to a place in the order of each source, so a table of these places is all that
+    has to meet the texts. Equal rows at that place are taken with the chance that fills the target.
+    """
+    spark = docs.sparkSession
+    ranked = ranked_documents(docs, weights, max_passes, seed, quality, id_col, text_col, source_col)
+    taken = F.sum(F.col("partial").cast("int"))
+    last = F.when(F.col("share") > 0, F.struct("place", "share"))
+    cuts = (ranked.groupBy("source", "passes", "place").agg((taken / F.count("*")).alias("share"))
+            .groupBy("source").agg(F.first("passes").alias("passes"), F.max(last).alias("last")))
+    path = scratch_path(spark, "mix")
+    cuts.write.parquet(path)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), F.col(source_col).alias("source"), F.struct(
+        draw(seed, quality, id_col, text_col, source_col).alias("key"), F.col(id_col).alias("doc_id"),
+        F.size(words(F.col(text_col))).cast("long").alias("size")).alias("place"))
+    partial = (F.col("place.size") > 0) & ((F.col("place") < F.col("last.place")) | (
+        (F.col("place") == F.col("last.place")) & (F.rand(seed) < F.col("last.share"))))
+    copies = F.col("passes") + F.coalesce(partial, F.lit(False)).cast("int")
+    return (rows.alias("r").join(spark.read.parquet(path).alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
+            .select(F.explode(F.array_repeat("document", copies)).alias("document")).select("document.*"))

@@ -15,15 +15,24 @@ from pyspark.sql import functions as F
 BUCKETS = 4096
 
 
-def running_total(df: DataFrame, group: Sequence[str], fraction: Column, order: Sequence[Column], value: Column,
-                  name: str, buckets: int = BUCKETS) -> DataFrame:
+def even_buckets(fraction: Column) -> Column:
+    """Buckets for numbers spread evenly from 0 to 1."""
+    return F.least(F.floor(fraction * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
+
+
+def scale_buckets(number: Column) -> Column:
+    """Buckets for exponential numbers of any scale: 512 for each doubling, so none holds a thousandth of them."""
+    return F.coalesce(F.floor(512 * F.log2(F.when(number > 0, number))).cast("int"), F.lit(-(1 << 30)))
+
+
+def running_total(df: DataFrame, group: Sequence[str], bucket: Column, order: Sequence[Column], value: Column,
+                  name: str) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows before each row in its group.
 
-    ``fraction``, from 0 to 1, must not fall along ``order``. ``df`` is read twice, so it should be stored.
+    ``bucket`` must not fall along ``order``. ``df`` is read twice, so it should be stored.
     """
     keys = [*group, "_bucket"]
-    rows = df.withColumn("_bucket", F.least(F.floor(fraction * buckets), F.lit(buckets - 1)).cast("int")).withColumn(
-        "_value", value)
+    rows = df.withColumn("_bucket", bucket).withColumn("_value", value)
     totals = rows.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
     before = Window.partitionBy(*[F.col(c) for c in group]).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_base", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum")

@@ -7,10 +7,10 @@ matches the mixture; equal stretches become the shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.ordering import running_total, uniform
+from kestrel.llm.ordering import even_buckets, running_total, uniform
 from kestrel.session import checkpoint_dir
 
 
@@ -27,21 +27,29 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, id_col: str = "
                        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     rows = rows.withColumn("draw", uniform(F.lit(seed), "doc_id", "text_crc32")).checkpoint()
     tie = [F.col("doc_id"), F.col("text_crc32"), F.col("size")]
-    ranked = running_total(rows, ["source"], F.col("draw"), [F.col("draw"), *tie], F.lit(1), "rank")
+    ranked = running_total(rows, ["source"], even_buckets(F.col("draw")), [F.col("draw"), *tie], F.lit(1), "rank")
     counts = rows.groupBy("source").agg(F.count("*").alias("n"))
     placed = (ranked.alias("r").join(counts.alias("c"), F.col("r.source").eqNullSafe(F.col("c.source")))
               .select("r.*", ((F.col("rank") + 0.5) / F.col("n")).alias("fraction")).checkpoint())
     total = rows.count()
-    ordered = running_total(placed, [], F.col("fraction"), [F.col("fraction"), F.col("source"), *tie], F.lit(1), "position")
+    ordered = running_total(placed, [], even_buckets(F.col("fraction")), [F.col("fraction"), F.col("source"), *tie], F.lit(1), "position")
     shard = F.floor(F.col("position") * n_shards / F.lit(max(total, 1)))
     first = F.ceil(F.col("shard") * F.lit(total) / n_shards)
     return ordered.withColumn("shard", shard.cast("int")).select(
         "doc_id", "size", "text_crc32", "source", "shard", (F.col("position") - first).cast("long").alias("slot"))
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Writes the documents as Parquet, one folder for each shard."""
-    where = shards.select(F.col("doc_id").alias("_shard_id"), "shard").distinct()
+def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
+                 source_col: str = "source") -> None:
+    """Writes every row of ``docs`` once as Parquet, one folder for each shard of ``assign_shards``.
+
+    Rows with the same identifier, source, size and checksum share out the places that the shards have for them.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    same = F.xxhash64(F.col(id_col), F.col(source_col), (F.octet_length(text) + 1).cast("long"), F.crc32(text.cast("binary")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
-    (docs.select(F.col(id_col).alias("_shard_id"), row).join(where, "_shard_id").select("shard", "document")
+    places = shards.withColumn("same", F.xxhash64("doc_id", "source", "size", "text_crc32"))
+    number = lambda order: F.row_number().over(Window.partitionBy("same").orderBy(order))
+    (docs.select(same.alias("same"), row).withColumn("n", number(F.lit(0)))
+     .join(places.withColumn("n", number("slot")).select("same", "n", "shard"), ["same", "n"]).select("shard", "document")
      .write.partitionBy("shard").parquet(path))
