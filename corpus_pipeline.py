@@ -6,66 +6,58 @@ run again on its own and no plan grows with the number of stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm import exact_dedup, mixing, quality_rules, queries, simhash, tokenizer
+from kestrel.llm.screen import screened
+from kestrel.llm.text import without_space
 from kestrel.session import checkpoint_dir, scratch_path
 from kestrel.sources.tables import table
 
 
-#: Numbers the rows of a stage, since identifiers may be repeated or NULL.
-ROW = "document_row"
-
-
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that every later read sees the same numbers."""
-    path = scratch_path(spark, "numbered")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+def one_of_each(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
+    """For each key in ``kept`` one row of ``docs``, the longest of those that have it. Texts are shuffled once."""
+    document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    order = F.struct(F.length("text"), F.col("text"))
+    return (docs.select(key.alias("row_key"), document, order.alias("order")).join(kept, "row_key", "left_semi")
+            .groupBy("row_key").agg(F.max_by("document", "order").alias("document")).select("document.*"))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the base rules and the rules learned from the quality labels."""
+    """Documents that pass the base rules and the rules learned from the quality labels.
+
+    Rules are learned from the labelled documents alone and then judge each text where it is read.
+    """
     checkpoint_dir(spark)
-    rows = numbered(spark, docs)
-    counts = quality_rules.text_statistics(rows.withColumn("ids", F.struct("doc_id", ROW)), "ids")
-    statistics = counts.select("ids.*", "*").drop("ids").checkpoint()
-    rules = quality_rules.learn_decision_list(statistics, table(spark, sf_dir, "labels").select("doc_id", "quality"))
-    kept = quality_rules.judge_quality(statistics, rules).where("kept")
-    return rows.join(kept.select(ROW), ROW, "left_semi").select(*docs.columns)
+    labels = table(spark, sf_dir, "labels").select("doc_id", "quality")
+    known = quality_rules.text_statistics(screened(docs, F.col("doc_id"), labels)).checkpoint()
+    rules = quality_rules.learn_decision_list(known, labels)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    judged = quality_rules.judge_quality(quality_rules.text_statistics(rows, "document"), rules)
+    return judged.where("kept").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of those with the same text but for white space."""
-    rows = numbered(spark, docs)
-    kept = exact_dedup.exact_duplicates(rows).where("kept").select("doc_id", "text_sha256").distinct()
-    # Repeated rows of a document share its verdict; the longest of them stays.
-    longest = F.max(F.struct("n_chars", (-F.col(f"doc_id.{ROW}")).alias("row")))
-    firsts = (exact_dedup.digests(rows.withColumn("ids", F.struct("doc_id", ROW)), "ids")
-              .groupBy("doc_id.doc_id", "text_sha256").agg(longest.alias("first")))
-    same = F.col("f.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("f.text_sha256") == F.col("k.text_sha256"))
-    stay = firsts.alias("f").join(kept.alias("k"), same, "left_semi").select((-F.col("first.row")).alias(ROW))
-    return rows.join(stay, ROW, "left_semi").select(*docs.columns)
+    key = lambda digest: F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), digest)
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")).alias("row_key"))
+    return one_of_each(docs, key(F.sha2(without_space(F.col("text")), 256)), kept)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest identifier of each group of near duplicates; those without one come last."""
-    rows = numbered(spark, docs)
-    groups = simhash.near_duplicates(rows, queries.SHINGLE_WORDS, queries.MAX_DISTANCE, id_col=ROW)
-    ids = rows.select(ROW, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("ids"))
-    firsts = (groups.select(F.col("doc_id").alias(ROW), "component_id").join(ids, ROW)
-              .groupBy("component_id").agg(F.min("ids").alias("first")).select(f"first.{ROW}"))
-    return rows.join(firsts, ROW, "left_semi").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("row_key")
+    groups = simhash.near_duplicates(docs.select(key, "text"), queries.SHINGLE_WORDS, queries.MAX_DISTANCE, id_col="row_key")
+    ids = docs.select(key, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key).alias("ids"))
+    firsts = (groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct().join(ids.distinct(), "row_key")
+              .groupBy("component_id").agg(F.min("ids").alias("first")).select("first.row_key"))
+    return one_of_each(docs, key, firsts)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, cleaner documents more often."""
-    rows = numbered(spark, docs)
-    copies = mixing.mix_sources(rows, queries.MIX_WEIGHTS, queries.MAX_PASSES, carry=[ROW],
-                                quality=quality_rules.quality_weight(F.col("text"))).where("copies > 0")
-    return (rows.select(ROW, F.struct(*docs.columns).alias("document")).join(copies.select(ROW, "copies"), ROW)
-            .select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*"))
+    return mixing.mixed(docs, queries.MIX_WEIGHTS, queries.MAX_PASSES, quality=quality_rules.quality_weight(F.col("text")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
