@@ -162,7 +162,7 @@ def learn_decision_list(statistics: DataFrame, labels: DataFrame, id_col: str =
 
     A third of the documents, chosen by a hash of their id, prunes the rules. Learning ends when a pruned rule
     is right on fewer than ``min_precision`` of the unseen documents it covers, or when none is left to cover.
-    Without labels of both kinds the list is empty.
+    ``max_rules`` and ``max_thresholds`` keep the list short enough to read. Without labels of both kinds it is empty.
     """
     checkpoint_dir(statistics.sparkSession)
     known = labels.where(F.col(id_col).isNotNull() & F.col(quality_col).isNotNull()).groupBy(id_col).agg(

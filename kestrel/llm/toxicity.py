@@ -87,7 +87,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
               text_col: str = "text", training_documents: int = TRAINING_DOCUMENTS) -> list[Link]:
     """Fits the chain on ``labels``, which hold 0 or 1 in one column per category; rows with a NULL are left out.
 
-    A category whose labels are all the same gets a constant model.
+    A category whose labels are all the same gets a constant model. Without any labelled document nothing is known, and
+    every probability is NULL. Each category chooses from its ``MAX_WORDS`` most telling words.
     """
     checkpoint_dir(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("_id"), *[F.col(c).cast("int").alias(f"y_{c}") for c in categories]).dropna()
@@ -113,6 +114,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
             return fit_weights([held[k] for k in np.flatnonzero(use)], earlier[use], y[use], len(words))
 
         w = fit(np.ones(len(table), dtype=bool))
+        if not len(table):
+            w[-1] = np.nan
         links.append(Link(c, {a: float(b) for a, b in zip(words, w) if abs(b) > 1e-6},
                           w[len(words):-1].tolist(), float(w[-1])))
         if c != categories[-1]:
