@@ -34,8 +34,10 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     known = quality_rules.text_statistics(screened(docs, F.col("doc_id"), labels)).checkpoint()
     rules = quality_rules.learn_decision_list(known, labels)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
-    judged = quality_rules.judge_quality(quality_rules.text_statistics(rows, "document"), rules)
-    return judged.where("kept").select("document.*")
+    counts = quality_rules.text_statistics(rows, "document")
+    # As a generated row the counts are computed once, not for every threshold that the filter compares.
+    counts = counts.select("document", F.inline(F.array(F.struct(*counts.columns[1:]))))
+    return quality_rules.judge_quality(counts, rules).where("kept").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
