@@ -8,7 +8,7 @@ holding a large share of all trades only lengthens one partial aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import parse_decimal, parse_number, safe_div, trim_space
@@ -92,6 +92,32 @@ def manager_affinity(summary: DataFrame) -> DataFrame:
         F.sum("purchases").cast("bigint").alias("purchases"))
 
 
+def recommend_funds(summary: DataFrame, funds: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` funds not yet bought that go best with each customer's purchases.
+
+    A fund gets a point for every purchase in its category, every one from its company, and the purchases with that of its
+    managers whom the customer bought most. Candidates are found through the shared category, company or manager, so funds
+    without a point are never paired with a customer. ``score`` is the share of the most points possible.
+    """
+    dims = funds.select("fund_code", "company_id", trim_space(F.col("category")).alias("category"),
+                        "manager_ids").dropDuplicates(["fund_code"])
+    managers = dims.select("fund_code", F.explode("manager_ids").alias("manager_id"))
+    shared = [(category_affinity(summary), dims, "category"), (company_affinity(summary), dims, "company_id"),
+              (manager_affinity(summary), managers, "manager_id")]
+    found = None
+    for affinity, by, key in shared:
+        part = affinity.join(by.select("fund_code", key), key).select(
+            "customer_id", "fund_code", *[F.when(F.lit(key == name), F.col("purchases")).alias(name) for _, _, name in shared])
+        found = part if found is None else found.unionByName(part)
+    points = sum(F.coalesce(F.max(name), F.lit(0)) for _, _, name in shared)
+    totals = summary.groupBy("customer_id").agg(F.sum("purchases").alias("total"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("points"), "fund_code")
+    return (found.groupBy("customer_id", "fund_code").agg(points.cast("long").alias("points"))
+            .join(summary.select("customer_id", "fund_code"), ["customer_id", "fund_code"], "left_anti")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).join(totals, "customer_id")
+            .select("customer_id", "fund_code", "rank", "points", (F.col("points") / (3 * F.col("total"))).alias("score")))
+
+
 # ---- segments --------------------------------------------------------------------------------------------
 
 # Segment tag labels, in output order of the six tag families.

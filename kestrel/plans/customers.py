@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import client_profile as cp
 from kestrel.operators import customers as cu
 from kestrel.session import scratch_path
 from kestrel.sources import sinks
@@ -64,6 +65,23 @@ def fund_purchase_affinity(spark: SparkSession, root: str, as_of=None, output: s
     return spark.read.parquet(f"{out}/category_affinity")
 
 
+def fund_recommendation(spark: SparkSession, root: str, as_of=None, n: int = 10, output: str | None = None) -> DataFrame:
+    """Customer job: write ``n`` funds that each buyer may like next, replacing the previous table."""
+    t = Tables(spark, root)
+    out = output or scratch_path(spark, "fund_recommendation")
+    # The summary feeds the affinities, the totals and the funds already bought: it is written once.
+    bought = scratch_path(spark, "purchase_summary")
+    cu.purchase_summary(_purchases(t, as_of), t.funds).write.parquet(bought)
+    sinks.replace_table(cu.recommend_funds(spark.read.parquet(bought), t.funds, n), out)
+    return spark.read.parquet(out)
+
+
+def client_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One profile per client for a business date, by default that of the latest snapshot."""
+    snapshots = Tables(spark, root).client_snapshots
+    return cp.client_profile(snapshots, as_of or latest_load_date(snapshots))
+
+
 # DuckDB statement of the year of fund purchases ending at the latest load date.
 FUND_PURCHASES_SQL = """
 WITH t AS (SELECT DISTINCT ON (serial_no) * FROM fund_trades),
@@ -104,3 +122,60 @@ WITH p AS ({FUND_PURCHASES_SQL})
 SELECT customer_id, trim(category) AS category, count(*) AS purchases
 FROM p JOIN funds USING (fund_code) GROUP BY ALL
 """
+
+# DuckDB statement of the ten best funds not yet bought, every customer scored against every fund.
+FUND_RECOMMENDATION_SQL = f"""
+WITH p AS ({FUND_PURCHASES_SQL}),
+f AS (SELECT DISTINCT ON (fund_code) fund_code, trim(category) AS category, company_id, manager_ids FROM funds),
+b AS (SELECT customer_id, f.* FROM p JOIN f USING (fund_code)),
+total AS (SELECT customer_id, count(*) AS n FROM b GROUP BY ALL),
+m AS (SELECT customer_id, manager_id, count(*) AS n
+      FROM (SELECT customer_id, unnest(list_distinct(manager_ids)) AS manager_id FROM b) GROUP BY ALL),
+a AS (SELECT customer_id, category, count(*) AS n FROM b GROUP BY ALL),
+c AS (SELECT customer_id, company_id, count(*) AS n FROM b GROUP BY ALL),
+s AS (
+  SELECT total.customer_id, f.fund_code, total.n AS total, coalesce(a.n, 0) + coalesce(c.n, 0) + coalesce((
+    SELECT max(m.n) FROM m WHERE m.customer_id = total.customer_id AND list_contains(f.manager_ids, m.manager_id)), 0) AS points
+  FROM total CROSS JOIN f
+  LEFT JOIN a ON a.customer_id = total.customer_id AND a.category = f.category
+  LEFT JOIN c ON c.customer_id = total.customer_id AND c.company_id = f.company_id
+  WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.customer_id = total.customer_id AND b.fund_code = f.fund_code))
+SELECT customer_id, fund_code, row_number() OVER (PARTITION BY customer_id ORDER BY points DESC, fund_code) AS rank, points,
+       points / (3 * total) AS score
+FROM s WHERE points > 0 QUALIFY rank <= 10
+"""
+
+# DuckDB statement of the client profiles at the latest snapshot date, one subquery for each source.
+CLIENT_PROFILE_SQL = """
+WITH d AS (SELECT max(snapshot_date) AS as_of FROM client_snapshots),
+k AS (SELECT * FROM client_snapshots WHERE CASE WHEN source = 'activity' THEN party_id ELSE client_id END IS NOT NULL),
+s AS (SELECT DISTINCT k.* FROM k JOIN (SELECT source, max(snapshot_date) AS latest FROM k GROUP BY source) USING (source), d
+      WHERE CASE WHEN source = 'days' THEN snapshot_date > as_of - INTERVAL 365 DAY ELSE snapshot_date = latest END),
+accounts AS (SELECT client_id, party_id, open_date FROM s WHERE source = 'accounts'
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY party_id DESC NULLS LAST, open_date DESC NULLS LAST) = 1),
+assets AS (SELECT client_id, coalesce(stock_value, 0) AS stock_value, coalesce(total_assets, 0) AS total_assets FROM s WHERE source = 'assets'
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY s.stock_value DESC NULLS LAST, s.total_assets DESC NULLS LAST) = 1),
+holdings AS (SELECT client_id, sum(coalesce(TRY_CAST(trim(amount) AS DECIMAL(38,4)), 0))::DOUBLE AS wealth_value FROM s
+  WHERE source = 'holdings' GROUP BY ALL),
+days AS (SELECT client_id, sum(coalesce(profit, 0)) AS year_profit,
+         sum(CASE WHEN snapshot_date >= as_of - INTERVAL 30 DAY THEN coalesce(deposits, 0) ELSE 0 END) AS month_deposits
+  FROM s, d WHERE source = 'days' GROUP BY ALL),
+activity AS (SELECT party_id, coalesce(max(month_trades), 0) AS month_trades FROM s WHERE source = 'activity' GROUP BY ALL),
+cash AS (SELECT client_id, (coalesce(TRY_CAST(trim(fund_cash) AS DECIMAL(38,4)), 0)::DOUBLE
+                            + coalesce(TRY_CAST(trim(broker_cash) AS DECIMAL(38,4)), 0)::DOUBLE) AS cash FROM s WHERE source = 'cash'
+  QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY fund_cash DESC NULLS LAST, broker_cash DESC NULLS LAST) = 1),
+base AS (SELECT client_id, age, CASE WHEN (risk_grade IS NOT NULL AND horizon IS NOT NULL AND variety IS NOT NULL)
+                                     OR coalesce(professional, '') = 'Y' THEN 1 ELSE 0 END AS assessed, manager_no, branch, region
+  FROM s WHERE source = 'base' QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY age DESC NULLS LAST,
+    risk_grade DESC NULLS LAST, horizon DESC NULLS LAST, variety DESC NULLS LAST, professional DESC NULLS LAST,
+    manager_no DESC NULLS LAST, branch DESC NULLS LAST, region DESC NULLS LAST) = 1),
+peaks AS (SELECT client_id, coalesce(max(peak_assets), 0) AS peak_assets FROM s WHERE source = 'peaks' GROUP BY ALL),
+averages AS (SELECT client_id, coalesce(max(avg_assets), 0) AS avg_assets FROM s WHERE source = 'averages' GROUP BY ALL)
+SELECT client_id, date_diff('day', open_date, as_of) AS tenure_days, stock_value, wealth_value, total_assets,
+  CASE WHEN total_assets = 0 THEN 0 ELSE stock_value / total_assets END AS stock_share,
+  CASE WHEN coalesce(total_assets, 0) = 0 THEN 0 ELSE wealth_value / total_assets END AS wealth_share,
+  year_profit, month_deposits, month_trades, cash, age, assessed, peak_assets, avg_assets, manager_no, branch, region
+FROM accounts LEFT JOIN assets USING (client_id) LEFT JOIN holdings USING (client_id) LEFT JOIN days USING (client_id)
+LEFT JOIN activity USING (party_id) LEFT JOIN cash USING (client_id) LEFT JOIN base USING (client_id)
+LEFT JOIN peaks USING (client_id) LEFT JOIN averages USING (client_id), d
+"""
