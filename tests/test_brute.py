@@ -181,7 +181,7 @@ def test_fm_learns_a_planted_linear_rule(spark):
     split = fe.hash_split(data, "row", 3, 0.2)
     train = split.where(F.col("side") == "train").repartition(4)
     valid = split.where(F.col("side") == "test")
-    model, history = rc.fit(spark, train, valid, "fm", size, fields, lr=0.05, epochs=8)
+    model, history = rc.fit(spark, train, valid, "fm", size, fields, lr=0.05)
     held = np.array([r["row"] for r in valid.select("row").collect()])
     best_possible = exact_auc(label[held], logit[held])
     got = max(h["auc"] for h in history)
@@ -234,5 +234,5 @@ def test_other_optimizers_learn_a_planted_rule(spark, optimizer, lr):
     data = spark.createDataFrame(rows, "row long, indexes array<int>, values array<double>, label int")
     split = fe.hash_split(data, "row", 5, 0.2)
     _, history = rc.fit(spark, split.where(F.col("side") == "train").repartition(2), split.where(F.col("side") == "test"),
-                        "fm", 6, fields, lr=lr, epochs=4, optimizer=optimizer)
+                        "fm", 6, fields, lr=lr, optimizer=optimizer)
     assert max(h["auc"] for h in history) > 0.75
