@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import calibration as cal
 from kestrel.operators import patterns as pt
 from kestrel.operators.panel import latest_by
 from kestrel.session import scratch_path
 from kestrel.sources import sinks
+from kestrel.sources.tables import Tables
 
 
 def close_windows(prices: DataFrame) -> DataFrame:
@@ -44,6 +46,13 @@ def pattern_forecast(spark: SparkSession, prices: DataFrame, calendar: DataFrame
     return spark.read.parquet(output).join(days, "trade_date", "left_semi").select(*forecast.columns)
 
 
+def pattern_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Research job: how the forecasts of all stored templates compare with what followed past windows like them."""
+    t = Tables(spark, root)
+    panel = latest_by(t.prices.select("symbol", "trade_date", "close"), ["symbol", "trade_date"], ["close"])
+    return cal.pattern_calibration(panel, t.price_shapes)
+
+
 def price_line_parse(spark: SparkSession, lines: DataFrame, output: str | None = None) -> DataFrame:
     """Parsed price lines; lines without a colon are stored under ``output``/quarantine."""
     good, bad = pt.parse_price_lines(lines)
