@@ -149,9 +149,14 @@ def customer_profile(accounts, assets, holdings, flows, activity, cash, demograp
     """One row per account: tenure, assets and their shares, flows, activity and survey state.
 
     Each input is first reduced to one row per customer (sums where a table
-    holds many), then joined left onto the accounts, so a customer missing
-    from a table keeps NULL values.
+    holds many, else the greatest of differing rows, column by column), then
+    joined left onto the accounts, so a customer missing from a table keeps
+    NULL values.
     """
+    def single(rows: DataFrame, key: str = "customer_id") -> DataFrame:
+        others = [c for c in rows.columns if c != key]
+        return rows.groupBy(key).agg(F.max(F.struct(*others)).alias("_row")).select(key, "_row.*")
+
     d = F.lit(as_of).cast("date")
     acc = accounts if system_id is None else accounts.where(F.col("system_id") == system_id)
     acc = acc.select("customer_id", "party_id", F.datediff(d, F.col("open_date")).alias("tenure_days"))
@@ -174,9 +179,10 @@ def customer_profile(accounts, assets, holdings, flows, activity, cash, demograp
          | (F.col("professional") == "Y")).alias("assessed"))
     pk = peak.select("customer_id", F.coalesce("peak_assets", F.lit(0.0)).alias("peak_assets"))
     av = average.select("customer_id", F.coalesce("average_assets", F.lit(0.0)).alias("average_assets"))
-    prof = (acc.join(ast, "customer_id", "left").join(hold, "customer_id", "left").join(fl, "customer_id", "left")
-            .join(act, "party_id", "left").join(csh, "customer_id", "left").join(demo, "customer_id", "left")
-            .join(pk, "customer_id", "left").join(av, "customer_id", "left"))
+    prof = single(acc).join(hold, "customer_id", "left").join(fl, "customer_id", "left").join(
+        single(act, "party_id"), "party_id", "left")
+    for rows in (ast, csh, demo, pk, av):
+        prof = prof.join(single(rows), "customer_id", "left")
     return prof.withColumn("wealth_share", F.when(F.col("total_assets").isNull() | (F.col("total_assets") == 0), 0.0)
                            .otherwise(F.col("wealth_value") / F.col("total_assets")))
 
