@@ -102,6 +102,38 @@ def factor_long_short(factors: DataFrame, catalog: DataFrame, returns: DataFrame
     return agg.select("trade_date", "factor_id", spread.alias("spread"))
 
 
+def doubled_rank(column: str, *group: str) -> F.Column:
+    """Twice the rank of a value in its group, equal values sharing the mean of their places: a whole number."""
+    return (2 * F.rank().over(Window.partitionBy(*group).orderBy(column)).cast("long")
+            + F.count("*").over(Window.partitionBy(*group, column)) - 1)
+
+
+def rank_ic(pairs: DataFrame) -> DataFrame:
+    """Per day and factor, the correlation ``ic`` of the ranks of ``value`` and ``ret`` over rows that have both.
+
+    NULL with fewer than two rows or where one side is constant. Sums of whole numbers keep the sign of ``ic`` exact.
+    """
+    keys = ["trade_date", "factor_id"]
+    both = pairs.where(F.col("value").isNotNull() & F.col("ret").isNotNull())
+    ranked = (both.select(*keys, "ret", doubled_rank("value", *keys).alias("x"))
+              .select(*keys, "x", doubled_rank("ret", *keys).alias("y")))
+    total = lambda c: F.sum(c).cast("decimal(19,0)")
+    spread = lambda a, b: (F.count("*").cast("decimal(19,0)") * total(F.col(a) * F.col(b)) - total(a) * total(b)).cast("double")
+    return ranked.groupBy(*keys).agg(
+        safe_div(spread("x", "y"), F.sqrt(spread("x", "x")) * F.sqrt(spread("y", "y"))).alias("ic"))
+
+
+def ic_report(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For every factor of the catalogue the days with an ``ic``, its mean, deviation, their ratio and the share above 0."""
+    known = daily.where(F.col("ic").isNotNull())
+    summary = known.groupBy("factor_id").agg(
+        F.count("*").alias("days"), F.avg("ic").alias("mean_ic"), F.stddev_samp("ic").alias("ic_std"),
+        F.avg((F.col("ic") > 0).cast("int")).alias("positive_share"))
+    return catalog.select("factor_id").join(summary, "factor_id", "left").select(
+        "factor_id", F.coalesce("days", F.lit(0)).alias("days"), "mean_ic", "ic_std",
+        safe_div(F.col("mean_ic"), F.col("ic_std")).alias("ir"), "positive_share")
+
+
 def style_return(spreads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Factor spreads and, per style, their mean, as ``(trade_date, kind, id, value)`` rows."""
     j = spreads.join(catalog.select("factor_id", "style"), "factor_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import client_profile as cp
 from kestrel.operators import customers as cu
+from kestrel.operators import segments as sg
 from kestrel.session import scratch_path
 from kestrel.sources import sinks
 from kestrel.sources.tables import Tables
@@ -82,6 +83,14 @@ def client_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return cp.client_profile(snapshots, as_of or latest_load_date(snapshots))
 
 
+def segment_migration(spark: SparkSession, root: str, from_date=None, to_date=None) -> DataFrame:
+    """Clients that moved between segment tags, by default from the first account snapshot to the latest date."""
+    snapshots = Tables(spark, root).client_snapshots
+    first = from_date or snapshots.where("source = 'accounts'").agg(F.min("snapshot_date")).first()[0]
+    return sg.migration(cp.client_profile(snapshots, first),
+                        cp.client_profile(snapshots, to_date or latest_load_date(snapshots)))
+
+
 # DuckDB statement of the year of fund purchases ending at the latest load date.
 FUND_PURCHASES_SQL = """
 WITH t AS (SELECT DISTINCT ON (serial_no) * FROM fund_trades),
@@ -145,10 +154,10 @@ SELECT customer_id, fund_code, row_number() OVER (PARTITION BY customer_id ORDER
 FROM s WHERE points > 0 QUALIFY rank <= 10
 """
 
-# DuckDB statement of the client profiles at the latest snapshot date, one subquery for each source.
-CLIENT_PROFILE_SQL = """
-WITH d AS (SELECT max(snapshot_date) AS as_of FROM client_snapshots),
-k AS (SELECT * FROM client_snapshots WHERE CASE WHEN source = 'activity' THEN party_id ELSE client_id END IS NOT NULL),
+# DuckDB statement of the client profiles at the date {as_of}, one subquery for each source.
+_PROFILES_AT = """
+WITH d AS (SELECT {as_of} AS as_of),
+k AS (SELECT client_snapshots.* FROM client_snapshots, d WHERE snapshot_date <= as_of AND CASE WHEN source = 'activity' THEN party_id ELSE client_id END IS NOT NULL),
 s AS (SELECT DISTINCT k.* FROM k JOIN (SELECT source, max(snapshot_date) AS latest FROM k GROUP BY source) USING (source), d
       WHERE CASE WHEN source = 'days' THEN snapshot_date > as_of - INTERVAL 365 DAY ELSE snapshot_date = latest END),
 accounts AS (SELECT client_id, party_id, open_date FROM s WHERE source = 'accounts'
@@ -179,3 +188,29 @@ FROM accounts LEFT JOIN assets USING (client_id) LEFT JOIN holdings USING (clien
 LEFT JOIN activity USING (party_id) LEFT JOIN cash USING (client_id) LEFT JOIN base USING (client_id)
 LEFT JOIN peaks USING (client_id) LEFT JOIN averages USING (client_id), d
 """
+
+CLIENT_PROFILE_SQL = _PROFILES_AT.format(as_of="(SELECT max(snapshot_date) FROM client_snapshots)")
+
+# DuckDB statement of segment tags for the profiles of the date {as_of}.
+_SEGMENTS_AT = """
+SELECT client_id, array_to_string(list_filter([
+    CASE WHEN peak_assets > 0 AND assessed = 1 THEN
+      CASE WHEN age < 40 THEN 'young' WHEN age <= 60 THEN 'middle' ELSE 'senior' END
+      || CASE WHEN avg_assets < 300000 THEN '-mass' ELSE '-affluent' END END,
+    CASE WHEN total_assets > 1000000 AND (lead = 'stock' OR month_trades >= 4) THEN 'trader' END,
+    CASE WHEN month_deposits > 0 THEN 'deposit-' || lead END,
+    CASE WHEN cash > 1000 THEN 'cash-' || lead END,
+    CASE WHEN year_profit > 0 THEN 'gain-' WHEN year_profit < 0 THEN 'loss-' END
+      || CASE WHEN wealth_share > 0.8 THEN 'wealth' WHEN stock_share > 0.8 THEN 'stock' END,
+    CASE WHEN tenure_days < 365 THEN 'new' END], lambda tag: tag IS NOT NULL)[1:3], ',') AS tags
+FROM (SELECT *, CASE WHEN wealth_value > 0 AND wealth_value > stock_value THEN 'wealth'
+                     WHEN stock_value > 0 AND stock_value > wealth_value THEN 'stock' END AS lead
+      FROM (""" + _PROFILES_AT + "))"
+
+# DuckDB statement of the clients that moved between segments from the first account snapshot to the latest date.
+SEGMENT_MIGRATION_SQL = f"""
+SELECT b.tags AS from_tags, a.tags AS to_tags, count(*) AS clients
+FROM ({_SEGMENTS_AT.format(as_of="(SELECT min(snapshot_date) FROM client_snapshots WHERE source = 'accounts')")}) b
+FULL JOIN ({_SEGMENTS_AT.format(as_of="(SELECT max(snapshot_date) FROM client_snapshots)")}) a USING (client_id)
+GROUP BY ALL
+"""

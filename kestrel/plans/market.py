@@ -283,12 +283,12 @@ def lookback_start(t: Tables, start, back: int = 250, active: int = 240) -> dt.d
     return min(first, session_dates(t, earliest, back=1)[0]) if earliest else first
 
 
-def factor_table(t: Tables, start, end, kept: list | None = None) -> DataFrame:
-    """All 57 factors for the listed stocks on sessions in [start, end], long form.
+def factor_frames(t: Tables, start, end, kept: list | None = None) -> tuple[list[DataFrame], DataFrame]:
+    """All 57 factors on sessions in [start, end] as one wide frame per family, and the stocks listed then.
 
     Scans start where the longest window does (:func:`lookback_start`); report history is read whole. The
     panels that feed several factor families are persisted; they are appended to
-    ``kept`` so the caller can release them once the table is written.
+    ``kept`` so the caller can release them once the result is written.
     """
     first = lookback_start(t, start)
     # Each panel feeds several factor families: keep them (memory, spilling to disk) for this plan.
@@ -312,7 +312,13 @@ def factor_table(t: Tables, start, end, kept: list | None = None) -> DataFrame:
         fx.weighted_strength(prices, vals, t.calendar),
         fa.rolling_market_model(prices, t.index_prices, t.calendar),
     ]
-    longs = [_long(p.where(in_range)) for p in parts]
+    return [p.where(in_range) for p in parts], universe
+
+
+def factor_table(t: Tables, start, end, kept: list | None = None) -> DataFrame:
+    """All 57 factors for the listed stocks on sessions in [start, end], long form; see :func:`factor_frames`."""
+    parts, universe = factor_frames(t, start, end, kept)
+    longs = [_long(p) for p in parts]
     out = longs[0]
     for p in longs[1:]:
         out = out.unionByName(p)

@@ -11,13 +11,9 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import safe_div
 from kestrel.operators.ticks import session_ticks
+from kestrel.streaming.latest import fold_files
 
 KEY = ["symbol", "trade_date", "minute"]
-SMALL_STATE = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 
 
 def bars(ticks: DataFrame) -> DataFrame:
@@ -36,26 +32,5 @@ def bars(ticks: DataFrame) -> DataFrame:
 
 
 def update_bars(spark: SparkSession, landing: str, schema, out: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Folds new files under ``landing`` into the bars under ``out`` and returns all bars.
-
-    A batch that is run again after a stop replaces what it wrote before, so nothing counts twice.
-    """
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
-
-    before = {key: spark.conf.get(key, None) for key in SMALL_STATE}
-    for key, value in SMALL_STATE.items():
-        spark.conf.set(key, value)
-    try:
-        (bars(reader.parquet(landing)).writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    updates = spark.read.parquet(f"{out}/updates")
-    columns = [c for c in updates.columns if c not in (*KEY, "batch_id")]
-    return updates.groupBy(*KEY).agg(F.max_by(F.struct(*columns), "batch_id").alias("bar")).select(*KEY, "bar.*")
+    """Folds new files under ``landing`` into the bars under ``out`` and returns all bars."""
+    return fold_files(spark, landing, schema, bars, KEY, out, files_per_trigger)

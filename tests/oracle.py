@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ["calendar", "listings", "prices", "valuations", "reports", "dividends", "index_prices", "ticks",
           "limit_orders", "order_feed", "funds", "fund_trades", "customer", "orders", "lineitem", "part",
-          "embeddings", "documents", "client_snapshots"]
+          "embeddings", "documents", "client_snapshots", "strategy_logs"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
