@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,12 @@ def fold_files(spark: SparkSession, landing: str, schema, fold: Callable[[DataFr
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-    updates = spark.read.parquet(f"{out}/updates")
+    try:
+        updates = spark.read.parquet(f"{out}/updates")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No file has landed yet.
+        return fold(spark.createDataFrame([], schema))
     columns = [c for c in updates.columns if c not in (*keys, "batch_id")]
     return updates.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row")).select(*keys, "row.*")

@@ -4,90 +4,31 @@ Two streaming queries read the same feed folder:
 
 * routing writes market updates and quarantined lines (malformed lines and
   reports for unknown orders) to their own sinks;
-* state joins reports to the (static) order table, groups by order id and
-  folds each micro-batch's reports, in event order, into the state kept by
-  ``applyInPandasWithState``. Changed states are written per micro-batch.
+* state joins reports to the (static) order table and keeps each order's last
+  trade and last refusal, a plain streaming aggregation.
 
 Every sink writes a micro-batch to its own ``batch_id=N`` folder, replacing
 it, so a batch replayed after a restart from the checkpoint overwrites its
-earlier output instead of duplicating it. The final state of an order is its
-row from the highest batch; orders without reports keep the initial state.
+earlier output instead of duplicating it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kestrel.operators import orders as od
-from kestrel.session import ship_package
+from kestrel.streaming.latest import fold_files
 
 FEED_SCHEMA = "event_id long, received_at timestamp, line string"
-STATE_SCHEMA = ("status string, filled_qty long, last_price double, cancelled_qty long, last_seq long, "
-                "trade_status string, trade_event long, other_status string, other_event long")
-#: An order before its first report, in the order of ``STATE_SCHEMA``.
-NO_REPORTS = dict(status=None, filled_qty=0, last_price=0.0, cancelled_qty=0, last_seq=0,
-                  trade_status=None, trade_event=-1, other_status=None, other_event=-1)
-OUTPUT_SCHEMA = ("order_id string, client_id string, status string, filled_qty long, last_price double, "
-                 "cancelled_qty long, last_seq long")
-
-
-def apply_reports(state: dict, events: pd.DataFrame) -> dict:
-    """Fold reports into one order's state; the result does not depend on how they are split or ordered.
-
-    The trade with the highest sequence number sets quantities and price. The status is that trade's or that of the
-    latest rejection, whichever has the higher event id.
-    """
-    s = dict(state)
-    trades = events[(events.kind == "trade") & (events.seq > s["last_seq"])]
-    if len(trades):
-        e = trades.sort_values(["seq", "event_id"], ascending=[False, True]).iloc[0]
-        s.update(filled_qty=None if pd.isna(e.cum_qty) else int(e.cum_qty),
-                 last_price=None if pd.isna(e.last_price) else float(e.last_price), trade_status=e.status,
-                 cancelled_qty=None if pd.isna(e.cancelled_qty) else int(e.cancelled_qty),
-                 last_seq=int(e.seq), trade_event=int(e.event_id))
-    cancel = events.kind == "reject_cancel"
-    refused = events.assign(new=None)
-    refused.loc[events.kind == "reject", "new"] = od.REJECTED
-    refused.loc[cancel & (events.cum_qty > 0) & (events.cum_qty < events.qty), "new"] = od.PARTLY_FILLED
-    refused.loc[cancel & (events.cum_qty == events.qty), "new"] = od.FILLED
-    refused = refused[refused.new.notna() & (refused.event_id > s["other_event"])]
-    if len(refused):
-        e = refused.loc[refused.event_id.idxmax()]
-        s.update(other_status=e.new, other_event=int(e.event_id))
-    s["status"] = s["trade_status"] if s["trade_event"] > s["other_event"] else s["other_status"]
-    return s
-
-
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    events = pd.concat(list(batches), ignore_index=True)
-    new = apply_reports(dict(zip(NO_REPORTS, state.get)) if state.exists else NO_REPORTS, events)
-    state.update(tuple(new[name] for name in NO_REPORTS))
-    shown = {name: new[name] for name in ("status", "filled_qty", "last_price", "cancelled_qty", "last_seq")}
-    yield pd.DataFrame([{"order_id": key[0], "client_id": events["client_id"].iloc[0], **shown}])
-
-
-def _batch_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def start(spark: SparkSession, feed_path: str, orders: DataFrame, out: str, files_per_trigger: int | None = None,
-          available_now: bool = True):
-    """Start the routing and state queries; returns both ``StreamingQuery`` handles."""
-    ship_package(spark)
+
+
+def route(spark: SparkSession, feed_path: str, orders: DataFrame, out: str, files_per_trigger: int | None = None) -> None:
+    """Writes new market updates and quarantined lines of the feed to their sinks under ``out``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    feed = reader.parquet(feed_path)
-    routed = od.route_messages(feed)
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
+    routed = od.route_messages(reader.parquet(feed_path))
 
     market = routed.where(F.col("kind") == "market").select(
         "event_id", "topic", "market_time_ms", "market_last", "market_volume")
@@ -110,40 +51,17 @@ def start(spark: SparkSession, feed_path: str, orders: DataFrame, out: str, file
                  "event_id", F.lit(None).cast("string").alias("topic"), F.lit(None).cast("long").alias("market_time_ms"),
                  F.lit(None).cast("double").alias("market_last"), F.lit(None).cast("long").alias("market_volume"),
                  F.lit("quarantine").alias("_sink"), "reason", "line")))
-    q_route = (sinks.writeStream.foreachBatch(route_sink).option("checkpointLocation", f"{out}/_checkpoints/route")
-               .trigger(**trigger).start())
-
-    known = reports.join(orders.select("order_id", "client_id", "qty"), "order_id").select(
-        "order_id", "client_id", "qty", "event_id", "kind", "seq", "cum_qty", "cancelled_qty", "last_price", "status")
-    folded = known.groupBy("order_id").applyInPandasWithState(
-        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    q_state = (folded.writeStream.outputMode("update").foreachBatch(_batch_sink(f"{out}/updates"))
-               .option("checkpointLocation", f"{out}/_checkpoints/state").trigger(**trigger).start())
-    return q_route, q_state
-
-
-def final_state(spark: SparkSession, out: str, orders: DataFrame) -> DataFrame:
-    """Each order's latest state from the per-batch updates; initial state where none."""
-    try:
-        updates = spark.read.parquet(f"{out}/updates")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No micro-batch has produced updates yet.
-        updates = spark.createDataFrame([], OUTPUT_SCHEMA + ", batch_id int")
-    latest = updates.groupBy("order_id").agg(F.max_by(F.struct(
-        "status", "filled_qty", "last_price", "cancelled_qty", "last_seq"), "batch_id").alias("s"))
-    j = orders.select("order_id", "client_id").join(latest, "order_id", "left")
-    return j.select("order_id", "client_id", F.col("s.status").alias("status"),
-                    F.coalesce(F.col("s.filled_qty"), F.lit(0)).cast("long").alias("filled_qty"),
-                    F.coalesce(F.col("s.last_price"), F.lit(0.0)).alias("last_price"),
-                    F.coalesce(F.col("s.cancelled_qty"), F.lit(0)).cast("long").alias("cancelled_qty"),
-                    F.coalesce(F.col("s.last_seq"), F.lit(0)).cast("long").alias("last_seq"))
+    (sinks.writeStream.foreachBatch(route_sink).option("checkpointLocation", f"{out}/_checkpoints/route")
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_to_end(spark: SparkSession, feed_path: str, orders: DataFrame, out: str,
                files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available in the feed folder, then return the final states."""
-    for q in start(spark, feed_path, orders, out, files_per_trigger):
-        q.awaitTermination()
-    return final_state(spark, out, orders)
+    route(spark, feed_path, orders, out, files_per_trigger)
+
+    def fold(feed: DataFrame) -> DataFrame:
+        return od.last_changes(od.order_reports(od.route_messages(feed), orders)[0])
+
+    changes = fold_files(spark, feed_path, FEED_SCHEMA, fold, ["order_id"], f"{out}/state", files_per_trigger)
+    return od.order_states(changes, orders)

@@ -21,7 +21,6 @@ from kestrel.operators import recommend as rc
 from kestrel.operators import text as tx
 from kestrel.operators import ticks as tk
 from kestrel.operators.panel import price_panel
-from kestrel.streaming.order_state import NO_REPORTS, apply_reports
 
 D = dt.date
 
@@ -205,14 +204,12 @@ REPORT_SCHEMA = ("order_id string, event_id long, kind string, seq long, cum_qty
                  "cancelled_qty long, status string, qty long")
 
 
-def test_stale_trade_is_ignored_in_batch_and_stream(spark):
+def test_stale_trade_is_ignored(spark):
     events = [("o1", 1, "trade", 2, 300, 10.0, 0, "7", 500), ("o1", 2, "trade", 1, 100, 9.0, 0, "7", 500)]
     reports = spark.createDataFrame(events, REPORT_SCHEMA)
     orders = spark.createDataFrame([("o1", "c1", 500)], "order_id string, client_id string, qty long")
     batch = od.fold_order_state(reports, orders).first()
     assert (batch["filled_qty"], batch["last_seq"], batch["status"]) == (300, 2, "7")
-    stream = apply_reports(NO_REPORTS, reports.toPandas())
-    assert (stream["filled_qty"], stream["last_seq"], stream["status"]) == (300, 2, "7")
 
 
 def test_reject_and_cancel_reject_statuses(spark):

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.functions.columns import trim_space
 from kestrel.operators import cross_section as xs
@@ -14,7 +15,6 @@ from kestrel.operators import recommend as rc
 from kestrel.operators import ticks as tk
 from kestrel.plans import market
 from kestrel.plans import patterns as pp
-from kestrel.streaming import order_state
 
 D = dt.date
 
@@ -71,15 +71,13 @@ def test_order_state_does_not_depend_on_delivery(spark):
     columns = ["order_id", "event_id", "kind", "seq", "cum_qty", "last_price", "cancelled_qty", "status", "qty"]
     events = [("o", 1, "reject", None, None, None, None, None, 500), ("o", 2, "trade", 2, 300, 10.0, 0, "7", 500),
               ("o", 3, "trade", 1, 100, 9.0, 0, "5", 500), ("o", 4, "reject_cancel", None, 0, None, None, None, 500)]
-    import pandas as pd
-
-    found = set()
-    for order in itertools.permutations(events):
-        state = order_state.NO_REPORTS
-        for event in order:
-            state = order_state.apply_reports(state, pd.DataFrame([event], columns=columns))
-        found.add((state["status"], state["filled_qty"], state["last_seq"]))
-    assert found == {("7", 300, 2)}
+    # Each order of delivery is an order of its own, its rows in one partition and repeated at the end.
+    rows = [(f"o{i}", *event[1:]) for i, order in enumerate(itertools.permutations(events)) for event in order + order[:1]]
+    reports = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(
+        columns, ["string", "long", "string", "long", "long", "double", "long", "string", "long"]))).coalesce(1)
+    orders = reports.select("order_id", F.lit("c").alias("client_id"), "qty").distinct()
+    found = od.fold_order_state(reports, orders).groupBy("status", "filled_qty", "last_seq").count().collect()
+    assert [tuple(r) for r in found] == [("7", 300, 2, 24)]
 
 
 def test_lines_without_a_colon_are_stored(spark, tmp_path):
