@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import branch_sales as bs
 from kestrel.operators import client_profile as cp
 from kestrel.operators import customers as cu
 from kestrel.operators import segments as sg
@@ -91,6 +92,12 @@ def segment_migration(spark: SparkSession, root: str, from_date=None, to_date=No
                         cp.client_profile(snapshots, to_date or latest_load_date(snapshots)))
 
 
+def branch_sales(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """A year's fund sales by region, branch and manager, credited to whoever served the client on that day."""
+    t = Tables(spark, root)
+    return bs.branch_sales(_purchases(t, as_of), t.client_snapshots)
+
+
 # DuckDB statement of the year of fund purchases ending at the latest load date.
 FUND_PURCHASES_SQL = """
 WITH t AS (SELECT DISTINCT ON (serial_no) * FROM fund_trades),
@@ -132,6 +139,22 @@ SELECT customer_id, trim(category) AS category, count(*) AS purchases
 FROM p JOIN funds USING (fund_code) GROUP BY ALL
 """
 
+# DuckDB statement of a year's sales by region, branch and manager.
+BRANCH_SALES_SQL = f"""
+WITH p AS ({FUND_PURCHASES_SQL}),
+b AS (SELECT * FROM client_snapshots WHERE source = 'base' QUALIFY row_number() OVER (PARTITION BY client_id, snapshot_date
+  ORDER BY age DESC NULLS LAST, risk_grade DESC NULLS LAST, horizon DESC NULLS LAST, variety DESC NULLS LAST,
+  professional DESC NULLS LAST, manager_no DESC NULLS LAST, branch DESC NULLS LAST, region DESC NULLS LAST) = 1),
+s AS (SELECT p.customer_id, p.amount, b.region, b.branch, b.manager_no
+      FROM p ASOF LEFT JOIN b ON p.customer_id = b.client_id AND p.trade_date >= b.snapshot_date),
+l AS (SELECT 'all' AS level, NULL AS region, NULL AS branch, NULL AS manager_no, customer_id, amount FROM s
+      UNION ALL SELECT 'region', region, NULL, NULL, customer_id, amount FROM s
+      UNION ALL SELECT 'branch', region, branch, NULL, customer_id, amount FROM s
+      UNION ALL SELECT 'manager', region, branch, manager_no, customer_id, amount FROM s)
+SELECT level, region, branch, manager_no, count(DISTINCT customer_id), count(*), sum(amount)::DECIMAL(38,4) FROM l
+GROUP BY level, region, branch, manager_no
+"""
+
 # DuckDB statement of the ten best funds not yet bought, every customer scored against every fund.
 FUND_RECOMMENDATION_SQL = f"""
 WITH p AS ({FUND_PURCHASES_SQL}),
