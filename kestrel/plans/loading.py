@@ -21,10 +21,10 @@ PANEL = {"prices": ["close", "pre_close", "adj_close", "volume"], "valuations":
 
 
 def load_table(landed: DataFrame, name: str, calendar: DataFrame, listings: DataFrame, database: str) -> None:
-    """Stores the landed rows of listed stocks as ``database.name`` and the others, with a reason, as ``name_quarantine``.
+    """Replaces the arriving dates of the table ``database.name`` with the landed rows of stocks listed then.
 
-    Both tables keep the dates that did not arrive. ``load_status`` gets a row for each date with the number of
-    rows stored and set aside.
+    Every load appends the other rows to ``name_quarantine`` with their reason, and to ``load_status`` the number of rows
+    stored and set aside for each date.
     """
     spark = landed.sparkSession
     days = sessions(calendar).select("trade_date", F.lit(True).alias("_session"))
@@ -37,12 +37,13 @@ def load_table(landed: DataFrame, name: str, calendar: DataFrame, listings: Data
     status = (good.select("trade_date", F.lit(1).alias("stored"), F.lit(0).alias("set_aside"))
               .unionByName(bad.select("trade_date", F.lit(0).alias("stored"), F.lit(1).alias("set_aside")))
               .groupBy("trade_date").agg(F.sum("stored").alias("stored"), F.sum("set_aside").alias("set_aside"))).persist()
-    for part, table, count in ((good, name, "stored"), (bad, f"{name}_quarantine", "set_aside")):
-        # Writing replaces the dates that have rows; those that arrived without any are emptied.
-        catalogue.replace_dates(part, f"{database}.{table}")
-        catalogue.drop_dates(spark, f"{database}.{table}", [r[0] for r in status.where(F.col(count) == 0).select("trade_date").collect()])
-    (status.select(F.lit(name).alias("table_name"), "trade_date", "stored", "set_aside", F.current_timestamp().alias("loaded_at"))
-     .write.mode("append").format("parquet").saveAsTable(f"{database}.load_status"))
+    catalogue.replace_dates(good, f"{database}.{name}")
+    # Dates that arrived without a row to store are emptied.
+    catalogue.drop_dates(spark, f"{database}.{name}", [r[0] for r in status.where("stored = 0").select("trade_date").collect()])
+    counts = status.select(F.lit(name).alias("table_name"), "trade_date", "stored", "set_aside")
+    for log, table in ((bad, f"{name}_quarantine"), (counts, "load_status")):
+        (log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").format("parquet")
+         .saveAsTable(f"{database}.{table}"))
     for df in (status, good, rows):
         df.unpersist()
 
