@@ -16,7 +16,9 @@ def replace_dates(df: DataFrame, name: str, date: str = "trade_date") -> None:
     One task writes each date, so a date is one file.
     """
     spark = df.sparkSession
-    rows = df.select(*[c for c in df.columns if c != date], date).repartition(date)
+    # With a stated number Spark doesn't merge small partitions, which would leave all files to one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(*[c for c in df.columns if c != date], date).repartition(tasks, date)
     if not spark.catalog.tableExists(name):
         rows.write.partitionBy(date).format("parquet").saveAsTable(name)
         return
