@@ -125,5 +125,7 @@ def build_index(docs: DataFrame, path: str | None = None, id_col: str = "doc_id"
     spark = docs.sparkSession
     ship_package(spark)
     path = path or scratch_path(spark, "lexical-index")
-    docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(build_segments, SCHEMA).write.parquet(path)
+    # Parquet keeps a row group in memory, by default of 100 rows or more. Alone, a segment takes the same room however many follow.
+    (docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(build_segments, SCHEMA)
+     .write.option("parquet.block.row.count.limit", 1).parquet(path))
     return spark.read.schema(SCHEMA).parquet(path)

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from kestrel.llm import lexical_index, lexical_search
@@ -60,6 +61,18 @@ def test_equals_scoring_every_document(spark, monkeypatch, segment_bytes):
     assert len(rows) == len({(r.item_id, r.rank) for r in rows})
 
 
+def test_each_segment_is_written_and_read_alone(spark, tmp_path):
+    docs = spark.range(0, 6, 1, 1).selectExpr("id AS doc_id", "concat('word', id) AS text")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        lexical_index.build_index(docs, str(tmp_path / "index"))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (stored,) = (tmp_path / "index").glob("*.parquet")
+    held = pq.ParquetFile(stored).metadata
+    assert [held.row_group(k).num_rows for k in range(held.num_row_groups)] == [1, 1, 1]
+
+
 def test_numbers_survive_packing():
     numbers = np.array([0, 1, 127, 128, 300, 16383, 16384, 2**31 - 1, 5])
     data, ends = lexical_index.pack(numbers)
