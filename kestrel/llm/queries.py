@@ -112,7 +112,7 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Where each document holds personal data or, beside it, words that give it away."""
+    """Where each document holds personal data or words that give away whose it is."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     found = pii.find_personal_data(docs)
     added = pii.revealing_spans(found, pii.revealing_terms(docs, found, LEAST_DISCLOSURE))

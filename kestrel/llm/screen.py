@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,12 @@ def screened(rows: DataFrame, value: Column, wanted: DataFrame) -> DataFrame:
     bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(BUCKETS))
     screen = wanted.select(bucket(F.col(wanted.columns[0])).alias("_bucket")).distinct()
     return rows.withColumn("_bucket", bucket(value)).join(F.broadcast(screen), "_bucket", "left_semi").drop("_bucket")
+
+
+def screen(wanted: DataFrame) -> Callable[[Column], Column]:
+    """A test whether a value may be one of the first column of ``wanted``, for use within a row, such as on array elements."""
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(BUCKETS)).cast("int")
+    marks = bytearray(BUCKETS)
+    for (found,) in wanted.select(bucket(F.col(wanted.columns[0]))).distinct().toLocalIterator():
+        marks[found] = 1
+    return lambda value: F.substring(F.lit(bytes(marks)), bucket(value) + 1, F.lit(1)) == F.lit(b"\x01")
