@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import features as fe
 from kestrel.operators import sequences as sq
+from kestrel.operators import ticks
 from kestrel.sources import files as fl
 from kestrel.sources import sinks
 
@@ -54,3 +55,11 @@ def test_series_slice_is_half_open_and_ordered(spark):
     got = [r["trade_date"].day for r in sq.series_slice(df, start=D(2024, 1, 1), end=D(2024, 1, 5),
                                                         key_col="symbol", key="A").collect()]
     assert got == [1, 3, 4]
+
+
+def test_exported_ticks_are_moved_once(spark):
+    rows = spark.createDataFrame([("A", "2024-01-02", 34_200_000, 1.0)] * 2, "symbol string, trade_date string, time_ms long, last double")
+    clean = ticks.clean_ticks(rows)
+    # The export asks for one task per stock-day, which is where the repeated rows have met already.
+    plan = clean.repartition("symbol", "trade_date")._jdf.queryExecution().executedPlan().toString()
+    assert clean.count() == 1 and plan.count("Exchange") == 1
