@@ -1,14 +1,18 @@
 """Corpus preparation: vocabulary, line encoding and language-model batches.
 
 Documents are split into lines and lines into tokens on runs of white space
-(Unicode white space, as Python's ``str.split`` sees it). All work is on
-exploded ``(doc_id, line_no, pos, token)`` rows: counts are partial
+(Unicode white space, as Python's ``str.split`` sees it). Counts are partial
 aggregates, numbering uses range partitions, and no document or vocabulary
 passes through one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,34 +48,81 @@ def vocabulary(line_rows: DataFrame) -> DataFrame:
     toks = tokens(line_rows)
     stats = toks.groupBy("token").agg(F.count("*").alias("count"),
                                       F.min(F.struct("doc_id", "line_no", "pos")).alias("first"))
-    n_lines = line_rows.agg(F.count("*").alias("n"))
-    eos = (stats.where(F.col("token") == EOS).select(F.col("count").alias("c")).unionByName(
-        n_lines.select(F.col("n").alias("c"))).agg(F.sum("c").alias("count"))
-        .select(F.lit(EOS).alias("token"), F.lit(0).cast("long").alias("id"), F.col("count").cast("long")))
-    ranked = global_row_number(stats.where(F.col("token") != EOS),
-                               [F.col("count").desc(), F.col("first").asc()], "id")
-    body = ranked.select("token", "id", "count")
+    # The end marker goes first, wherever it stands in the text.
+    ranked = global_row_number(stats, [(F.col("token") == EOS).desc(), F.col("count").desc(), F.col("first").asc()], "id")
+    written = ranked.where(F.col("token") == EOS).select("count").first()
+    eos = line_rows.sparkSession.range(1).select(
+        F.lit(EOS).alias("token"), "id", F.lit(line_rows.count() + (written["count"] if written else 0)).cast("long").alias("count"))
+    body = ranked.where(F.col("token") != EOS).select("token", (F.col("id") - (1 if written else 0)).alias("id"), "count")
     size = body.agg(F.count("*").alias("n"), F.count_if(F.col("token") == UNK).alias("k"))
     unk = size.where(F.col("k") == 0).select(
         F.lit(UNK).alias("token"), (F.col("n") + 1).alias("id"), F.lit(0).cast("long").alias("count"))
     return eos.unionByName(body).unionByName(unk).select("token", F.col("id").cast("int"), "count")
 
 
+#: Ids below which tokens of up to 64 bytes are looked up in every task: the most common ones.
+LOOKUP_IDS = 500_000
+
+
 def encode_lines(line_rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(doc_id, line_no, ids)``: token ids in order, then the ``<eos>`` id; unknown tokens
-    take the ``<unk>`` id."""
-    eos_id = vocab.where(F.col("token") == EOS).select(F.max("id")).scalar()
-    unk_id = vocab.where(F.col("token") == UNK).select(F.max("id")).scalar()
-    toks = tokens(line_rows).join(vocab.select("token", F.col("id").alias("tid")), "token", "left")
-    per_line = toks.groupBy("doc_id", "line_no").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "tid"))).alias("_t"))
-    all_lines = line_rows.select("doc_id", "line_no").join(per_line, ["doc_id", "line_no"], "left")
-    enc = all_lines.withColumns({"_unk": unk_id, "_eos": eos_id}).select(
-        "doc_id", "line_no",
-        F.concat(F.transform(F.coalesce(F.col("_t"), F.array().cast("array<struct<pos:int,tid:int>>")),
-                             lambda s: F.coalesce(s["tid"], F.col("_unk"))),
-                 F.array(F.col("_eos"))).alias("ids"))
-    return enc
+    take the ``<unk>`` id.
+
+    Common tokens (:data:`LOOKUP_IDS`) are looked up where the text is. Only the others are joined with the vocabulary.
+    """
+    common = (F.col("id") < LOOKUP_IDS) & (F.octet_length("token") <= 64)
+    known = vocab.where(common | F.col("token").isin(EOS, UNK)).select("token", F.col("id").cast("int").alias("id")).toArrow().combine_chunks()
+    marks = {t: known["id"][known["token"].index(t).as_py()].as_py() for t in (EOS, UNK)}
+    bc = line_rows.sparkSession.sparkContext.broadcast(tuple(pa.array(known[c].to_pylist(), t) for c, t in (("token", pa.string()), ("id", pa.int32()))))
+    rest = vocab.where(~common & ~F.col("token").isin(EOS, UNK)).select("token", F.col("id").alias("tid"))
+    keys = ["doc_id", "line_no"]
+    words = line_rows.select(*keys, F.coalesce(line_tokens(F.col("line")), F.array().cast("array<string>")).alias("tokens"))
+    key_types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in words.select(*keys).schema)
+
+    def lists(values, sizes) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
+
+    def closed(ids: pa.Array, sizes: np.ndarray) -> pa.ListArray:
+        ids = np.insert(ids.fill_null(marks[UNK]).to_numpy(zero_copy_only=False), np.cumsum(sizes), marks[EOS])
+        return lists(pa.array(ids, pa.int32()), sizes + 1)
+
+    def look_up(data: pa.RecordBatch) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        tokens, ids = bc.value
+        words = pc.list_flatten(data.column("tokens")).cast(pa.string())
+        return words, ids.take(pc.index_in(words, value_set=tokens)), pc.list_value_length(data.column("tokens")).to_numpy()
+
+    def encode(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data in frames:
+            _, ids, sizes = look_up(data)
+            yield pa.RecordBatch.from_arrays([*data.select(keys).columns, closed(ids, sizes)], [*keys, "ids"])
+
+    if rest.isEmpty():
+        return words.mapInArrow(encode, f"{key_types}, ids array<int>")
+
+    def begin(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data in frames:
+            words, ids, sizes = look_up(data)
+            line = np.repeat(np.arange(len(sizes)), sizes)[ids.is_null().to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([*data.select([*keys, "text"]).columns, lists(ids, sizes), lists(
+                words.filter(ids.is_null()), np.bincount(line, minlength=len(sizes)))], [*keys, "text", "ids", "rare"])
+
+    def finish(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rare tokens come in the order of the gaps that they fill.
+        for data in frames:
+            ids = pc.list_flatten(data.column("ids"))
+            ids = pc.replace_with_mask(ids, ids.is_null(), pc.list_flatten(data.column("found")))
+            yield pa.RecordBatch.from_arrays([*data.select(keys).columns, closed(ids, pc.list_value_length(data.column("ids")).to_numpy())],
+                                             [*keys, "ids"])
+
+    # ``text`` tells lines apart whose keys are the same.
+    begun = words.withColumn("text", F.xxhash64("tokens")).mapInArrow(begin, f"{key_types}, text long, ids array<int>, rare array<string>")
+    places = begun.select(*[F.col(c).alias(f"_{c}") for c in (*keys, "text")], F.posexplode("rare").alias("pos", "token"))
+    found = (places.join(rest, "token", "left").groupBy("_doc_id", "_line_no", "_text")
+             .agg(F.array_sort(F.collect_set(F.struct("pos", F.coalesce("tid", F.lit(marks[UNK])).cast("int").alias("tid")))).alias("found")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*keys, "text")]
+    return (begun.drop("rare").join(found, same, "left")
+            .select(*keys, "ids", F.coalesce(F.col("found.tid"), F.array().cast("array<int>")).alias("found"))
+            .mapInArrow(finish, f"{key_types}, ids array<int>"))
 
 
 def token_batches(encoded: DataFrame, batch: int = 20, steps: int = 35) -> DataFrame:

@@ -431,3 +431,18 @@ def test_categories_are_numbered_in_a_table_and_unlisted_values_share_a_slot(spa
     got = fe.index_value_encode(rows.withColumn("c", fe.clean_text(F.col("c"))), ["id"],
                                       [("d", "category"), ("c", "category")], known, {}, {})
     assert {r["id"]: r["indexes"] for r in got.collect()} == {1: [0, 9], 2: [0, 1], 3: [0, 1501]}
+
+
+def test_lines_are_encoded_where_they_are(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b a\n\nc a <eos>"), (2, None), (3, "b zz a")], "doc_id long, text string")
+    rows = tx.lines(docs)
+    vocab = tx.vocabulary(rows).where(F.col("token") != "zz")
+    ids = {r["token"]: r["id"] for r in vocab.collect()}
+    expected = {(1, 0): "a b a", (1, 1): "", (1, 2): "c a <eos>", (3, 0): "b <unk> a"}
+    expected = {key: [*[ids[t] for t in line.split()], ids["<eos>"]] for key, line in expected.items()}
+    encoded = tx.encode_lines(rows, vocab)
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert {(r["doc_id"], r["line_no"]): r["ids"] for r in encoded.collect()} == expected
+    # Tokens outside the lookup are joined, with the same ids.
+    monkeypatch.setattr(tx, "LOOKUP_IDS", 2)
+    assert {(r["doc_id"], r["line_no"]): r["ids"] for r in tx.encode_lines(rows, vocab).collect()} == expected
