@@ -130,32 +130,25 @@ def token_batches(encoded: DataFrame, batch: int = 20, steps: int = 35) -> DataF
 
     All ids in (doc_id, line_no) order form one stream of ``N`` ids; ``nb =
     (N - 1) div (batch * steps)``; lane ``j`` holds ids ``j*L .. j*L + L - 1``
-    with ``L = nb * steps`` and its labels are the ids one later. Each id's
-    global position comes from a prefix sum of line lengths, so the stream is
-    never assembled in one place.
+    with ``L = nb * steps`` and its labels are the ids one later. A lane is made of
+    whole runs of ``steps`` ids, so the stream is cut into such runs, each with the id
+    after it. Where a line stands comes from a prefix sum of line lengths: lines move
+    in pieces, and the stream is never assembled in one place.
     """
     sized = encoded.withColumn("_len", F.size("ids"))
     offs = global_prefix_sum(sized, ["doc_id", "line_no"], "_len", "_off")
     total = offs.agg(F.sum("_len").alias("n")).first()["n"] or 0
     nb = (total - 1) // (batch * steps) if total > 0 else 0
-    length = nb * steps
-    ids = offs.select(F.posexplode("ids").alias("k", "id"), "_off").select(
-        (F.col("_off") + F.col("k")).alias("p"), "id")
     if nb == 0:
-        return ids.sparkSession.createDataFrame([], "batch_no int, lane int, inputs array<int>, labels array<int>")
-    cap = batch * length
-
-    def slot(pos: F.Column, role: int) -> DataFrame:
-        lane = F.floor(pos / length).cast("int")
-        off = pos % length
-        return ids.where((pos >= 0) & (pos < cap)).select(
-            F.floor(off / steps).cast("int").alias("batch_no"), lane.alias("lane"),
-            (off % steps).cast("int").alias("t"), F.lit(role).alias("role"), "id")
-
-    both = slot(F.col("p"), 0).unionByName(slot(F.col("p") - 1, 1))
-    grouped = both.groupBy("batch_no", "lane").agg(
-        F.sort_array(F.collect_list(F.struct("role", "t", "id"))).alias("_s"))
-    return grouped.select(
-        "batch_no", "lane",
-        F.transform(F.filter("_s", lambda s: s["role"] == 0), lambda s: s["id"]).alias("inputs"),
-        F.transform(F.filter("_s", lambda s: s["role"] == 1), lambda s: s["id"]).alias("labels"))
+        return encoded.sparkSession.createDataFrame([], "batch_no int, lane int, inputs array<int>, labels array<int>")
+    # A line gives ids to the runs that it meets, and its first id also to the run that ends before it.
+    first, last = F.greatest(F.col("_off") - 1, F.lit(0)), F.col("_off") + F.col("_len") - 1
+    runs = F.explode(F.sequence(F.floor(first / steps), F.floor(last / steps))).alias("run")
+    met = offs.where((F.col("_len") > 0) & (F.col("_off") <= nb * batch * steps)).select("ids", "_off", "_len", runs)
+    start = F.greatest(F.col("run") * steps - F.col("_off"), F.lit(0))
+    end = F.least((F.col("run") + 1) * steps + 1 - F.col("_off"), F.col("_len"))
+    pieces = met.where(F.col("run") < nb * batch).select(
+        "run", (F.col("_off") + start).alias("at"), F.slice("ids", (start + 1).cast("int"), (end - start).cast("int")).alias("piece"))
+    whole = pieces.groupBy("run").agg(F.flatten(F.sort_array(F.collect_list(F.struct("at", "piece")))["piece"]).alias("ids"))
+    return whole.select((F.col("run") % nb).cast("int").alias("batch_no"), F.floor(F.col("run") / nb).cast("int").alias("lane"),
+                        F.slice("ids", 1, steps).alias("inputs"), F.slice("ids", 2, steps).alias("labels"))

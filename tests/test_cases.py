@@ -446,3 +446,11 @@ def test_lines_are_encoded_where_they_are(spark, monkeypatch):
     # Tokens outside the lookup are joined, with the same ids.
     monkeypatch.setattr(tx, "LOOKUP_IDS", 2)
     assert {(r["doc_id"], r["line_no"]): r["ids"] for r in tx.encode_lines(rows, vocab).collect()} == expected
+
+
+def test_batches_move_pieces_of_lines_and_not_single_ids(spark):
+    encoded = spark.createDataFrame([(1, 0, list(range(9))), (1, 1, [9]), (2, 0, list(range(10, 26)))], "doc_id long, line_no int, ids array<int>")
+    out = tx.token_batches(encoded, batch=2, steps=3)
+    assert "posexplode" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r["lane"], r["batch_no"]): (r["inputs"], r["labels"]) for r in out.collect()}
+    assert got == {(j, b): ([12 * j + 3 * b + k for k in range(3)], [12 * j + 3 * b + k + 1 for k in range(3)]) for j in range(2) for b in range(4)}
