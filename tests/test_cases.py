@@ -433,6 +433,15 @@ def test_categories_are_numbered_in_a_table_and_unlisted_values_share_a_slot(spa
     assert {r["id"]: r["indexes"] for r in got.collect()} == {1: [0, 9], 2: [0, 1], 3: [0, 1501]}
 
 
+def test_resampling_sorts_ticks_and_not_the_grid(spark):
+    rows = [("A", dt.date(2024, 1, 2), ms, float(k), k) for k, ms in enumerate([34_203_000, 34_203_000, 34_210_500, 50_000_000])]
+    out = tk.tick_resample(spark.createDataFrame(rows, "symbol string, trade_date date, time_ms long, last double, cum_volume long"))
+    assert "Union" not in out._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["grid_ms"]: r["cum_volume"] for r in out.collect()}
+    assert len(got) == 4799
+    assert [got[ms] for ms in (34_203_000, 34_209_000, 34_212_000, 49_998_000, 50_001_000)] == [1, 1, 2, 2, 3]
+
+
 def test_lines_are_encoded_where_they_are(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b a\n\nc a <eos>"), (2, None), (3, "b zz a")], "doc_id long, text string")
     rows = tx.lines(docs)
