@@ -8,10 +8,15 @@ history grows. Several windows over the same partition share one shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.columns import clip, safe_div
+from kestrel.session import ship_package
 
 
 
@@ -102,25 +107,42 @@ def factor_long_short(factors: DataFrame, catalog: DataFrame, returns: DataFrame
     return agg.select("trade_date", "factor_id", spread.alias("spread"))
 
 
-def doubled_rank(column: str, *group: str) -> F.Column:
-    """Twice the rank of a value in its group, equal values sharing the mean of their places: a whole number."""
-    return (2 * F.rank().over(Window.partitionBy(*group).orderBy(column)).cast("long")
-            + F.count("*").over(Window.partitionBy(*group, column)) - 1)
+def _centred_ranks(codes: np.ndarray) -> np.ndarray:
+    """Twice the distance of each rank from the mean rank, equal codes sharing the mean of their places: whole numbers."""
+    counts = np.bincount(codes)
+    return (2 * np.cumsum(counts) - counts - len(codes))[codes]
+
+
+def rank_correlation(values: np.ndarray, others: np.ndarray) -> float | None:
+    """The correlation of the ranks of two columns; ``others`` are whole numbers from 0 in order of value.
+
+    None where one side is constant. Sums of whole numbers keep its sign exact.
+    """
+    x, y = _centred_ranks(np.unique(values, return_inverse=True)[1]), _centred_ranks(others)
+    spread = float(x @ x), float(y @ y)
+    return float(x @ y) / (np.sqrt(spread[0]) * np.sqrt(spread[1])) if all(spread) else None
 
 
-def rank_ic(pairs: DataFrame) -> DataFrame:
+def rank_ic(pairs: DataFrame, factors: Sequence[str] = ()) -> DataFrame:
     """Per day and factor, the correlation ``ic`` of the ranks of ``value`` and ``ret`` over rows that have both.
 
-    NULL with fewer than two rows or where one side is constant. Sums of whole numbers keep the sign of ``ic`` exact.
+    With ``factors``, ``pairs`` has a column for each of them in place of ``factor_id`` and ``value``, and a day's
+    rows meet once for all. NULL with fewer than two rows or where one side is constant.
     """
-    keys = ["trade_date", "factor_id"]
-    both = pairs.where(F.col("value").isNotNull() & F.col("ret").isNotNull())
-    ranked = (both.select(*keys, "ret", doubled_rank("value", *keys).alias("x"))
-              .select(*keys, "x", doubled_rank("ret", *keys).alias("y")))
-    total = lambda c: F.sum(c).cast("decimal(19,0)")
-    spread = lambda a, b: (F.count("*").cast("decimal(19,0)") * total(F.col(a) * F.col(b)) - total(a) * total(b)).cast("double")
-    return ranked.groupBy(*keys).agg(
-        safe_div(spread("x", "y"), F.sqrt(spread("x", "x")) * F.sqrt(spread("y", "y"))).alias("ic"))
+    ship_package(pairs.sparkSession)
+    keys, columns = (["trade_date"], list(factors)) if factors else (["trade_date", "factor_id"], ["value"])
+
+    def of_day(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        order = np.unique(rows["ret"].to_numpy(), return_inverse=True)[1]
+        found = []
+        for c in columns:
+            known = rows[c].is_valid().to_numpy()
+            found.append(rank_correlation(rows[c].to_numpy()[known], order[known]))
+        ids = pa.array(factors) if factors else pa.array([key[1].as_py()])
+        return pa.table({"trade_date": pa.repeat(key[0], len(found)), "factor_id": ids, "ic": pa.array(found, pa.float64())})
+
+    both = pairs.where(F.col("ret").isNotNull() & F.coalesce(*columns).isNotNull())
+    return both.select(*keys, "ret", *columns).groupBy(*keys).applyInArrow(of_day, "trade_date date, factor_id string, ic double")
 
 
 def ic_report(daily: DataFrame, catalog: DataFrame) -> DataFrame:

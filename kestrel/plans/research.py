@@ -32,13 +32,17 @@ def factor_ic_report(spark: SparkSession, root: str, start=None, end=None) -> Da
     # Returns reach past ``end``, so they come from prices of their own.
     returns = fx.forward_return(market._prices(t, start)).join(universe, market.KEYS, "left_semi").persist()
     kept.append(returns)
-    # Each family meets the returns as a wide frame: one narrow join for all of its factors.
-    pairs = reduce(DataFrame.unionByName, [fx.long_factors(f.join(returns, market.KEYS), [*market.KEYS, "ret"]) for f in frames])
     full = sessions(t.calendar).where(F.col("session_no") >= MODEL_DAYS).agg(F.min("trade_date")).first()[0]
     modelled = F.col("trade_date") >= F.lit(full).cast("date")
-    pairs = pairs.where(~F.col("factor_id").isin(MODEL_FACTORS) | F.coalesce(modelled, F.lit(False)))
+    # Each family meets the returns, and then its day, as a wide frame: one narrow row for all of its factors.
+    daily = []
+    for frame in frames:
+        factors = [c for c in frame.columns if c not in market.KEYS]
+        values = {c: finite(F.col(c).cast("double")) for c in factors}
+        values |= {c: F.when(modelled, values[c]) for c in factors if c in MODEL_FACTORS}
+        daily.append(xs.rank_ic(frame.join(returns, market.KEYS).withColumns(values), factors))
     report = scratch_path(spark, "factor_ic_report")
-    xs.ic_report(xs.rank_ic(pairs.withColumn("value", finite(F.col("value")))), factor_catalog(spark)).write.parquet(report)
+    xs.ic_report(reduce(DataFrame.unionByName, daily), factor_catalog(spark)).write.parquet(report)
     for df in kept:
         df.unpersist()
     return spark.read.parquet(report)

@@ -25,6 +25,14 @@ def test_ranks_share_ties_and_constant_sides_have_no_correlation(spark):
     assert got["a"] == (1, pytest.approx(want), None, None, 1.0) and got["flat"] == (0, None, None, None, None)
 
 
+def test_factors_side_by_side_have_the_correlations_of_long_rows(spark):
+    rows = [(d, v, w, r) for d in DAY[:2] for v, w, r in [(1.0, None, 3.0), (1.0, 2.0, 1.0), (5.0, 2.0, 9.0), (None, 7.0, 9.0), (2.0, 1.0, None)]]
+    wide = spark.createDataFrame(rows, "trade_date date, v double, w double, ret double")
+    long = wide.unpivot(["trade_date", "ret"], ["v", "w"], "factor_id", "value")
+    read = lambda df: sorted((r.trade_date, r.factor_id, r.ic) for r in df.collect())
+    assert len(read(xs.rank_ic(long))) == 4 and read(xs.rank_ic(wide, ["v", "w"])) == read(xs.rank_ic(long))
+
+
 def test_report_equals_correlations_of_the_stored_factors(spark, data_dir):
     root = f"{data_dir}/odd"
     days = sorted(r.trade_date for r in spark.read.parquet(f"{root}/calendar.parquet").distinct().collect() if r.trade_date)
