@@ -4,7 +4,8 @@ Every function takes a panel from :mod:`kestrel.operators.panel` (partitioned
 by symbol, with ``session_no``) and returns wide factor columns keyed by
 ``(trade_date, symbol)``. Windows count calendar sessions: a frame of ``n``
 sessions ending at ``t`` is ``rangeBetween(1 - n, 0)`` on ``session_no``, and
-a stock's missing sessions are simply absent from the frame.
+a stock's missing sessions are simply absent from the frame. Where a function
+takes ``span``, it returns only the rows from the first to the last of two dates.
 """
 
 from __future__ import annotations
@@ -16,15 +17,14 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import safe_div
 from kestrel.operators.panel import at_offset, symbol_sessions, sessions, to_long
+from kestrel.operators.rolling import rolling
 
 # Look-back lengths in sessions and the suffix each factor id carries.
 HORIZONS = {20: "1m", 40: "2m", 60: "3m", 120: "6m", 240: "12m"}
 # Decimal type for order-independent sums of doubles that are rounded afterwards.
 EXACT = "decimal(38,18)"
-
-
-def _frame(n: int) -> Window:
-    return symbol_sessions().rangeBetween(1 - n, 0)
+# Decimal type of their running totals: one digit less, so that differences stay exact.
+TOTAL = "decimal(37,18)"
 
 
 def _on_session(expr: F.Column) -> F.Column:
@@ -40,13 +40,11 @@ def relative_strength(panel: DataFrame, horizons: dict[int, str] = HORIZONS) ->
     return panel.select("trade_date", "symbol", *cols)
 
 
-def high_low_ratio(panel: DataFrame, horizons: dict[int, str] = HORIZONS) -> DataFrame:
+def high_low_ratio(panel: DataFrame, horizons: dict[int, str] = HORIZONS, span: tuple | None = None) -> DataFrame:
     """Highest high over lowest low in the ``n`` sessions ending at ``t``, unadjusted."""
-    cols = [
-        _on_session(safe_div(F.max("high").over(_frame(n)), F.min("low").over(_frame(n)))).alias(f"high_low_{s}")
-        for n, s in horizons.items()
-    ]
-    return panel.select("trade_date", "symbol", *cols)
+    ends = {f"{f}_{s}": (f, c, n) for n, s in horizons.items() for f, c in (("max", "high"), ("min", "low"))}
+    return rolling(panel, ends, span=span).select("trade_date", "symbol", *[
+        safe_div(F.col(f"max_{s}"), F.col(f"min_{s}")).alias(f"high_low_{s}") for s in horizons.values()])
 
 
 def daily_return(panel: DataFrame, price: str = "adj_close") -> DataFrame:
@@ -54,17 +52,12 @@ def daily_return(panel: DataFrame, price: str = "adj_close") -> DataFrame:
     return panel.withColumn("r", _on_session(safe_div(F.col(price), at_offset(price, 1)) - 1))
 
 
-def return_std(panel: DataFrame, horizons: dict[int, str] = HORIZONS) -> DataFrame:
+def return_std(panel: DataFrame, horizons: dict[int, str] = HORIZONS, span: tuple | None = None) -> DataFrame:
     """Sample deviation of daily returns over the ``n`` sessions ending at ``t``.
 
     NULL with fewer than two returns in the frame; not annualised.
     """
-    with_r = daily_return(panel)
-    cols = [
-        _on_session(F.when(F.count("r").over(_frame(n)) >= 2, F.stddev_samp("r").over(_frame(n)))).alias(f"std_{s}")
-        for n, s in horizons.items()
-    ]
-    return with_r.select("trade_date", "symbol", *cols)
+    return rolling(daily_return(panel), {f"std_{s}": ("std", "r", n) for n, s in horizons.items()}, span=span)
 
 
 def daily_turnover(prices_panel: DataFrame, valuations_panel: DataFrame) -> DataFrame:
@@ -91,14 +84,17 @@ def turnover_sum(prices_panel: DataFrame, valuations_panel: DataFrame,
     in which a frame's days are added.
     """
     daily = daily_turnover(prices_panel, valuations_panel)
+    # Exact running totals: a frame's sum is the total at its end less the total before it.
+    so_far = symbol_sessions().rangeBetween(Window.unboundedPreceding, 0)
+    daily = daily.withColumn("total", F.struct(
+        F.coalesce(F.sum(F.col("turnover").cast(EXACT)).over(so_far), F.lit(0)).cast(TOTAL).alias("turnover"),
+        F.count("turnover").over(so_far).alias("n"), F.count_if(F.col("infinite")).over(so_far).alias("infinite")))
     cols = []
     for n, s in horizons.items():
-        w = _frame(n)
-        bad = F.count_if(F.col("infinite")).over(w) > 0
-        cols.append(_on_session(
-            F.when(~bad & (F.count("turnover").over(w) > 0),
-                   F.round(F.sum(F.col("turnover").cast(EXACT)).over(w), 4).cast("double"))
-        ).alias(f"turnover_{s}"))
+        before = F.last("total").over(symbol_sessions().rangeBetween(Window.unboundedPreceding, -n))
+        within = lambda c: F.col(f"total.{c}") - F.coalesce(before[c], F.lit(0).cast(TOTAL if c == "turnover" else "long"))
+        cols.append(_on_session(F.when((within("infinite") == 0) & (within("n") > 0),
+                                       F.round(within("turnover"), 4).cast("double"))).alias(f"turnover_{s}"))
     return daily.select("trade_date", "symbol", *cols)
 
 
@@ -111,7 +107,7 @@ def active_sessions(valuations_panel: DataFrame, calendar: DataFrame) -> DataFra
 
 
 def weighted_strength(prices_panel: DataFrame, valuations_panel: DataFrame, calendar: DataFrame,
-                      horizons: dict[int, str] = HORIZONS) -> DataFrame:
+                      horizons: dict[int, str] = HORIZONS, span: tuple | None = None) -> DataFrame:
     """``100 * sum(r * turn) / sum(turn) / n`` over the last ``n`` active sessions.
 
     Daily returns use the full calendar; the frame counts only sessions on
@@ -123,13 +119,10 @@ def weighted_strength(prices_panel: DataFrame, valuations_panel: DataFrame, cale
             .join(active_sessions(valuations_panel, calendar), "trade_date"))
     both = F.col("r").isNotNull() & F.col("turn").isNotNull()
     rows = rows.withColumns({"rt": F.when(both, F.col("r") * F.col("turn")), "tw": F.when(both, F.col("turn"))})
-    w0 = Window.partitionBy("symbol").orderBy("active_no")
-    cols = []
-    for n, s in horizons.items():
-        w = w0.rangeBetween(1 - n, 0)
-        cols.append((F.lit(100.0) * safe_div(F.sum("rt").over(w), F.sum("tw").over(w)) / F.lit(float(n)))
-                    .alias(f"weighted_strength_{s}"))
-    return rows.select("trade_date", "symbol", *cols)
+    sums = {f"{c}_{s}": ("sum", c, n) for n, s in horizons.items() for c in ("rt", "tw")}
+    return rolling(rows, sums, "active_no", span=span).select("trade_date", "symbol", *[
+        (F.lit(100.0) * safe_div(F.col(f"rt_{s}"), F.col(f"tw_{s}")) / F.lit(float(n))).alias(f"weighted_strength_{s}")
+        for n, s in horizons.items()])
 
 
 def forward_return(panel: DataFrame, horizon: int = 2, price: str = "adj_close") -> DataFrame:

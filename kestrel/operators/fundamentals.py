@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import positive_ln, safe_div, years_back
 from kestrel.operators.panel import latest_by, sessions
+from kestrel.operators.rolling import rolling
 
 # The eighteen report measures, in the order the reports table stores them.
 REPORT_MEASURES = [
@@ -250,12 +251,11 @@ def benchmark_series(index_prices: DataFrame, calendar: DataFrame, as_of, index_
 
 
 def rolling_market_model(prices_panel: DataFrame, index_prices: DataFrame, calendar: DataFrame,
-                         index_code: str = "IX0300.SH", days: int = 249) -> DataFrame:
-    """:func:`market_model` for every panel row at once: the regression over the
-    ``days`` sessions ending at each row's session.
+                         index_code: str = "IX0300.SH", days: int = 249, span: tuple | None = None) -> DataFrame:
+    """:func:`market_model` for every panel row at once, or those on the dates from ``span[0]`` to ``span[1]``: the
+    regression over the ``days`` sessions ending at each row's session.
 
-    A stock's missing sessions count as zero returns, so per-symbol RANGE-frame
-    sums of ``y``, ``y*y`` and ``x*y`` over its present rows are exact; the
+    A stock's missing sessions count as zero returns, so its rolling sums of ``y``, ``y*y`` and ``x*y`` over its present rows are exact; the
     index side is a window over the (calendar-sized) session table.
     """
     sess = sessions(calendar)
@@ -269,9 +269,8 @@ def rolling_market_model(prices_panel: DataFrame, index_prices: DataFrame, calen
     rows = (prices_panel.select("symbol", "trade_date", "session_no", "close", "pre_close")
             .join(xstats, "trade_date")
             .withColumn("y", F.coalesce(safe_div(F.col("close"), F.col("pre_close")) - 1, F.lit(0.0))))
-    w = Window.partitionBy("symbol").orderBy("session_no").rangeBetween(1 - days, 0)
-    rows = rows.withColumns({"sy": F.sum("y").over(w), "syy": F.sum(F.col("y") * F.col("y")).over(w),
-                             "sxy": F.sum(F.col("x") * F.col("y")).over(w)})
+    rows = rows.withColumns({"yy": F.col("y") * F.col("y"), "xy": F.col("x") * F.col("y")})
+    rows = rolling(rows, {f"s{c}": ("sum", c, days) for c in ("y", "yy", "xy")}, keep=["n", "sx", "var_x"], span=span)
     n = F.col("n").cast("double")
     cov = F.col("sxy") / n - (F.col("sx") / n) * (F.col("sy") / n)
     b = F.when(F.col("var_x") > 0, cov / F.col("var_x"))

@@ -299,6 +299,7 @@ def factor_frames(t: Tables, start, end, kept: list | None = None) -> tuple[list
     if kept is not None:
         kept.extend([prices, vals, universe, asof])
     in_range = F.col("trade_date").between(F.lit(start), F.lit(end))
+    span = (start, end)
 
     parts = [
         fa.value_factors(vals).join(fa.dividend_yield(vals, t.dividends), KEYS, "full"),
@@ -307,10 +308,11 @@ def factor_frames(t: Tables, start, end, kept: list | None = None) -> tuple[list
         fa.quality_factors(asof, vals),
         fa.leverage_size_factors(asof, vals, prices).drop("ln_price", "close_bak"),
         fx.relative_strength(prices).join(fx.level_factors(prices), KEYS, "full"),
-        fx.return_std(prices).join(fx.high_low_ratio(prices), KEYS, "full"),
+        fx.return_std(prices, span=span),
+        fx.high_low_ratio(prices, span=span),
         fx.turnover_sum(prices, vals),
-        fx.weighted_strength(prices, vals, t.calendar),
-        fa.rolling_market_model(prices, t.index_prices, t.calendar),
+        fx.weighted_strength(prices, vals, t.calendar, span=span),
+        fa.rolling_market_model(prices, t.index_prices, t.calendar, span=span),
     ]
     return [p.where(in_range) for p in parts], universe
 
