@@ -47,7 +47,12 @@ def daily_rating(spark: SparkSession, root: str, as_of=None, horizon: int = 2, l
     d = session_dates(t, as_of)[1]
     first = session_dates(t, d, back=horizon + labelled)[0]
     kept: list = []
-    factors = factor_table(t, first, d, kept=kept).cache()
+    # Ranks, features, sizes and styles all read the factors: they are worked out once and stored.
+    stored = scratch_path(spark, "rated_factors")
+    factor_table(t, first, d, kept=kept).write.parquet(stored)
+    for df in kept:
+        df.unpersist()
+    factors = spark.read.parquet(stored)
     ranks = xs.pct_rank(factors.where(F.col("factor_id").isin(*FEATURES)))
     wide = ranks.groupBy("trade_date", "symbol").pivot("factor_id", FEATURES).agg(F.first("rank"))
     present = (factors.where(F.col("value").isNotNull() & F.col("factor_id").isin(*FEATURES))
@@ -80,7 +85,5 @@ def daily_rating(spark: SparkSession, root: str, as_of=None, horizon: int = 2, l
     style = xs.zscore_clip(factors.where((F.col("trade_date") == F.lit(d)) & F.col("factor_id").isin(*STYLE_FACTORS)))
     sinks.replace_partitions(style, f"{out}/normalised_factors", ["trade_date"])
     sinks.append_status(spark, f"{out}/load_status", "daily_rating", d)
-    for df in [factors, *kept]:
-        df.unpersist()
     return spark.read.parquet(f"{out}/ratings").where(F.col("trade_date") == F.lit(d)).select(
         "trade_date", "symbol", "score", "ln_capital")

@@ -30,3 +30,20 @@ def test_daily_rating(spark, data_dir):
     assert [(s["work_id"], s["data_date"], s["status"]) for s in status] == [("daily_rating", d, 1)]
     style = spark.read.parquet(f"{out}/normalised_factors")
     assert style.count() > 0 and style.agg(F.max(F.abs("value"))).first()[0] <= 3.0
+
+
+def test_ratings_work_out_the_factors_once(spark, data_dir, monkeypatch):
+    runs = spark.sparkContext.accumulator(0)
+    table = rating.factor_table
+
+    def counted(*args, **kwargs):
+        made = table(*args, **kwargs)
+
+        def seen(batches):
+            runs.add(1)
+            yield from batches
+        return made.coalesce(1).mapInArrow(seen, made.schema)
+
+    monkeypatch.setattr(rating, "factor_table", counted)
+    assert rating.daily_rating(spark, f"{data_dir}/odd").where(F.col("score").isNotNull()).count() > 0
+    assert runs.value == 1
